@@ -60,3 +60,31 @@ def keyword_share_positive(spark: SparkSession, base: str) -> DataFrame:
     mentions = scored.select(F.explode("words").alias("keyword"), "sentiment")
     totals = keyword_totals(mentions, F.col("sentiment") >= 0.5)
     return with_percent(totals).select("keyword", "positive", "negative", "total", "percent_positive")
+
+
+# DuckDB reference SQL over the same tables, one view per table name. Decoding checks the JSON
+# type of every field, as the Spark decoder does.
+DECODED_RAW_MESSAGES_SQL = r"""
+WITH m AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS v FROM raw_messages
+), j AS (
+    SELECT *, CASE WHEN regexp_matches(v, '^[ \t\n\r]*\{') AND json_valid(v) THEN v END AS o FROM m
+)
+SELECT "partition", "offset", "timestamp",
+    CASE WHEN json_type(o, '$.id') = 'VARCHAR' THEN json_extract_string(o, '$.id') END AS id,
+    CASE WHEN json_type(o, '$.author') = 'VARCHAR' THEN json_extract_string(o, '$.author') END AS author,
+    CASE WHEN json_type(o, '$.created_utc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(o, '$.created_utc') AS BIGINT) END AS created_utc,
+    CASE WHEN json_type(o, '$.body') = 'VARCHAR' THEN json_extract_string(o, '$.body') END AS body,
+    CASE WHEN json_type(o, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(o, '$.score') AS BIGINT) END AS score,
+    CASE WHEN json_type(o, '$.subreddit') = 'VARCHAR' THEN json_extract_string(o, '$.subreddit') END AS subreddit,
+    CASE WHEN json_type(o, '$.controversiality') = 'BOOLEAN' THEN CAST(json_extract(o, '$.controversiality') AS BOOLEAN)
+         WHEN json_type(o, '$.controversiality') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(o, '$.controversiality') AS BIGINT) = 1 THEN true
+         WHEN json_type(o, '$.controversiality') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(o, '$.controversiality') AS BIGINT) = 0 THEN false
+    END AS controversiality
+FROM j
+"""
+
+DROP_DELETED_COMMENTS_SQL = f"""
+SELECT "partition", "offset", id, body FROM ({DECODED_RAW_MESSAGES_SQL})
+WHERE body IS NOT NULL AND body NOT IN ('[deleted]', '[removed]')
+"""

@@ -130,3 +130,108 @@ def publish_keyword_snapshots(spark: SparkSession, base: str, sink: TopicSink |
     published = read_back(spark, f"{folder}/snapshots")
     (sink or TopicSink(f"{folder}/snapshot_topic")).write(published.select("key", F.col("value").cast("binary")))
     return published
+
+
+# DuckDB reference SQL over the same tables, one view per table name.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DECODED_PROCESSED_MESSAGES_SQL = r"""
+WITH m AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS v FROM processed_messages
+), j AS (
+    SELECT *, CASE WHEN regexp_matches(v, '^[ \t\n\r]*\{') AND json_valid(v) THEN v END AS o FROM m
+)
+SELECT "partition", "offset", "timestamp",
+    CASE WHEN json_type(o, '$.id') = 'VARCHAR' THEN json_extract_string(o, '$.id') END AS id,
+    CASE WHEN json_type(o, '$.author') = 'VARCHAR' THEN json_extract_string(o, '$.author') END AS author,
+    CASE WHEN json_type(o, '$.created_utc') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(o, '$.created_utc') AS BIGINT) END AS created_utc,
+    CASE WHEN json_type(o, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(o, '$.score') AS BIGINT) END AS score,
+    CASE WHEN json_type(o, '$.subreddit') = 'VARCHAR' THEN json_extract_string(o, '$.subreddit') END AS subreddit,
+    CASE WHEN json_type(o, '$.controversiality') = 'BOOLEAN' THEN CAST(json_extract(o, '$.controversiality') AS BOOLEAN)
+         WHEN json_type(o, '$.controversiality') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(o, '$.controversiality') AS BIGINT) = 1 THEN true
+         WHEN json_type(o, '$.controversiality') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(o, '$.controversiality') AS BIGINT) = 0 THEN false
+    END AS controversiality,
+    CASE WHEN json_type(o, '$.cleaned') = 'VARCHAR' THEN json_extract_string(o, '$.cleaned') END AS cleaned,
+    CASE WHEN json_type(o, '$.sentiment') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(o, '$.sentiment') AS DOUBLE) END AS sentiment,
+    CASE WHEN json_type(o, '$.nouns') = 'VARCHAR' THEN json_extract_string(o, '$.nouns') END AS nouns
+FROM j
+"""
+
+DECODE_PROCESSED_MESSAGES_SQL = f"""
+SELECT "partition", "offset", id, author, created_utc, score, subreddit, controversiality, cleaned, sentiment, nouns
+FROM ({DECODED_PROCESSED_MESSAGES_SQL})
+"""
+
+SCORABLE_ROWS_SQL = f"""
+SELECT "partition", "offset", id, cleaned FROM ({DECODED_PROCESSED_MESSAGES_SQL}) WHERE length(cleaned) > 0
+"""
+
+TRAINABLE_ROWS_SQL = f"""
+SELECT "partition", "offset", id, cleaned, sentiment FROM ({DECODED_PROCESSED_MESSAGES_SQL})
+WHERE length(cleaned) > 0 AND sentiment IS NOT NULL
+"""
+
+
+def _mentions_sql(processed: str) -> str:
+    return f"""
+    SELECT "timestamp", "partition", "offset", sentiment, CAST(i - 1 AS INTEGER) AS pos,
+           lower(regexp_replace(parts[i], '^{_WS}+|{_WS}+$', '', 'g')) AS keyword
+    FROM (
+        SELECT *, unnest(generate_series(1, len(parts))) AS i
+        FROM (SELECT *, string_split(nouns, ',') AS parts FROM ({processed}) WHERE length(cleaned) > 0 AND nouns IS NOT NULL)
+    )
+    WHERE parts[i] <> ''
+    """
+
+
+MENTIONS_SQL = _mentions_sql(DECODED_PROCESSED_MESSAGES_SQL)
+
+EXPLODE_KEYWORDS_SQL = f'SELECT "partition", "offset", pos, keyword FROM ({MENTIONS_SQL})'
+
+KEYWORD_TOTALS_SQL = f"""
+SELECT keyword, CAST(count_if(sentiment >= 0.5) AS BIGINT) AS positive, count(*) AS total
+FROM ({MENTIONS_SQL}) WHERE sentiment IS NOT NULL GROUP BY keyword
+"""
+
+
+def _percent_sql(p: str, t: str) -> str:
+    """Half-to-even rounding of 100 p / t to two places, on integers."""
+    return (
+        f"CASE WHEN {t} = 0 THEN NULL ELSE "
+        f"((20000 * {p} + {t}) // (2 * {t}) - CASE WHEN (20000 * {p} + {t}) % (4 * {t}) = 2 * {t} THEN 1 ELSE 0 END) / 100.0::DOUBLE END"
+    )
+
+
+PERCENT_POSITIVE_SQL = f"""
+SELECT keyword, positive, total - positive AS negative, total, {_percent_sql('positive', 'total')} AS percent_positive
+FROM ({KEYWORD_TOTALS_SQL})
+"""
+
+RUNNING_KEYWORD_TOTALS_SQL = f"""
+SELECT "partition", "offset", pos, keyword, positive, total, {_percent_sql('positive', 'total')} AS percent_positive
+FROM (
+    SELECT "partition", "offset", pos, keyword,
+        CAST(sum(CASE WHEN sentiment >= 0.5 THEN 1 ELSE 0 END) OVER w AS BIGINT) AS positive,
+        CAST(count(*) OVER w AS BIGINT) AS total
+    FROM ({MENTIONS_SQL}) WHERE sentiment IS NOT NULL
+    WINDOW w AS (PARTITION BY keyword ORDER BY "timestamp", "partition", "offset", pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+UPSERT_PROCESSED_TABLE_SQL = f"""
+SELECT id, author, created_utc, score, subreddit, controversiality, cleaned, sentiment, nouns
+FROM ({DECODED_PROCESSED_MESSAGES_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "partition" DESC, "offset" DESC) = 1
+"""
+
+_KEYED_VIEW_SQL = f"""
+SELECT * FROM ({DECODED_PROCESSED_MESSAGES_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "partition" DESC, "offset" DESC) = 1
+"""
+
+DEDUPLICATED_KEYWORD_TOTALS_SQL = f"""
+SELECT keyword, positive, total, {_percent_sql('positive', 'total')} AS percent_positive FROM (
+    SELECT keyword, CAST(count_if(sentiment >= 0.5) AS BIGINT) AS positive, count(*) AS total
+    FROM ({_mentions_sql(_KEYED_VIEW_SQL)}) WHERE sentiment IS NOT NULL GROUP BY keyword
+)
+"""

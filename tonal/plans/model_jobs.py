@@ -107,3 +107,13 @@ def encode_tokens(spark: SparkSession, base: str) -> DataFrame:
     vocab = read_back(spark, f"{folder}/vocab")
     rows = spread(scorable(processed_log(spark, base)).select("partition", "offset", "cleaned"))
     return encode(rows, vocab).select("partition", "offset", "input_ids")
+
+
+# DuckDB reference SQL over the same tables, one view per table name.
+SELECT_MODEL_VERSION_SQL = """
+WITH cur AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id, kind ORDER BY step DESC, save_id DESC) AS r FROM model_checkpoints
+)
+SELECT run_id, kind, step, path, loss FROM cur WHERE r = 1
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY CASE kind WHEN 'best' THEN 0 WHEN 'latest' THEN 1 ELSE 2 END) = 1
+"""

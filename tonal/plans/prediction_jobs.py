@@ -19,3 +19,20 @@ def prediction_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     return p.recent_predictions(read_table(spark, base, "prediction_log"), n)
+
+
+# DuckDB reference SQL over the same tables, one view per table name.
+FLAG_POSITIVE_SQL = "SELECT prediction_id, sentiment, sentiment >= 0.5 AS positive FROM prediction_log"
+
+PREDICTION_SUMMARY_SQL = """
+SELECT count(*) AS n,
+    CASE WHEN count(*) > 0 THEN avg(CASE WHEN sentiment > 0.5 THEN 1.0 ELSE 0.0 END) END AS positive_share,
+    avg(confidence) AS mean_confidence
+FROM prediction_log
+"""
+
+RECENT_PREDICTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, prediction_id DESC) AS INTEGER) AS rank,
+    prediction_id, created_at, text, sentiment, confidence
+FROM prediction_log ORDER BY created_at DESC, prediction_id DESC LIMIT 20
+"""

@@ -75,3 +75,56 @@ def reject_invalid_requests(spark: SparkSession, base: str) -> DataFrame:
 def canonical_keyword(spark: SparkSession, base: str) -> DataFrame:
     requests = read_table(spark, base, "lookup_requests").where(F.col("keyword").isNotNull())
     return with_canonical(requests).select("request_id", "keyword", "canonical")
+
+
+# DuckDB reference SQL over the same tables, one view per table name. ``strip_accents`` stands in
+# for NFKD here; it agrees on the snapshot keywords but not on ligatures.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _count_sql(name: str) -> str:
+    f = f"'$.{name}'"
+    return f"""CASE WHEN json_type(o, {f}) IS NULL THEN 0
+        WHEN json_type(o, {f}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(o, {f}) AS BIGINT)
+        WHEN json_type(o, {f}) = 'DOUBLE' THEN TRY_CAST(trunc(CAST(json_extract(o, {f}) AS DOUBLE)) AS BIGINT)
+        WHEN json_type(o, {f}) = 'BOOLEAN' THEN CASE WHEN CAST(json_extract(o, {f}) AS BOOLEAN) THEN 1 ELSE 0 END
+        WHEN json_type(o, {f}) = 'VARCHAR' AND regexp_full_match(json_extract_string(o, {f}), '{_WS}*[+-]?[0-9]+{_WS}*')
+        THEN TRY_CAST(regexp_replace(json_extract_string(o, {f}), '^{_WS}+|{_WS}+$', '', 'g') AS BIGINT) END"""
+
+
+_TS_SQL = f"""CASE WHEN json_type(o, '$.timestamp') IS NULL THEN epoch_us("timestamp") / 1000000.0
+        WHEN json_type(o, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(o, '$.timestamp') AS DOUBLE)
+        WHEN json_type(o, '$.timestamp') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(o, '$.timestamp'), '{_WS}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_WS}*')
+        THEN TRY_CAST(regexp_replace(json_extract_string(o, '$.timestamp'), '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) END"""
+
+DECODE_SNAPSHOT_MESSAGES_SQL = rf"""
+WITH m AS (
+    SELECT "partition", "offset", "timestamp", decode(value) AS v FROM snapshot_messages
+), j AS (
+    SELECT *, CASE WHEN regexp_matches(v, '^[ \t\n\r]*\{{') AND json_valid(v) THEN v END AS o FROM m
+), f AS (
+    SELECT "partition", "offset", "timestamp",
+        CASE WHEN o IS NULL THEN NULL WHEN json_type(o, '$.keyword') IS NULL THEN ''
+             WHEN json_type(o, '$.keyword') = 'VARCHAR' THEN json_extract_string(o, '$.keyword') END AS keyword,
+        CASE WHEN o IS NOT NULL THEN {_count_sql('positive')} END AS positive,
+        CASE WHEN o IS NOT NULL THEN {_count_sql('total')} END AS total,
+        CASE WHEN o IS NOT NULL THEN {_TS_SQL} END AS ts
+    FROM j
+)
+SELECT "partition", "offset", "timestamp", keyword,
+    regexp_replace(lower(strip_accents(keyword)), '[^a-z0-9_]', '', 'g') AS canonical, positive, total, ts
+FROM f WHERE keyword IS NOT NULL AND positive IS NOT NULL AND total IS NOT NULL AND ts IS NOT NULL
+"""
+
+LATEST_SNAPSHOT_PER_KEYWORD_SQL = f"""
+SELECT canonical, positive, total, ts FROM ({DECODE_SNAPSHOT_MESSAGES_SQL})
+QUALIFY row_number() OVER (PARTITION BY canonical ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+REJECT_INVALID_REQUESTS_SQL = """
+SELECT request_id, keyword, minutes,
+    CASE WHEN keyword IS NULL OR length(keyword) = 0 THEN 'keyword' ELSE 'minutes' END AS reason
+FROM lookup_requests
+WHERE keyword IS NULL OR length(keyword) = 0 OR coalesce(minutes, 60) < 1 OR coalesce(minutes, 60) > 1440
+"""
