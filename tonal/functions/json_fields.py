@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from .once import computed_once
+
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
@@ -17,8 +19,9 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON object, or NULL when ``text`` is not one."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    """VARIANT of a JSON object, or NULL when ``text`` is not one. Parsed once per row, also
+    when later filters test decoded fields."""
+    return computed_once(F.when(text.rlike(_OBJECT_START), F.try_parse_json(text)))
 
 
 def _path(name: str) -> str:

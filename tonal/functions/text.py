@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.dictionaries import Dictionaries
 from .helpers import HTML_UNESCAPE, NFKD, register_helpers
+from .once import computed_once_sql
 from .literals import (
     regex_alternation,
     sql_in_list,
@@ -242,12 +243,18 @@ def quoted(name: str) -> str:
 
 
 def apply_steps(df: DataFrame, column: str, steps: Sequence[Step], out: str) -> DataFrame:
-    """Apply ``steps`` in order to ``column``, each reading the previous result as a column."""
+    """Apply ``steps`` in order to ``column``, each reading the previous result as a column.
+
+    The result is computed once per row even when a later filter tests it (see ``once``).
+    """
     current = column
     temps = []
     for i, step in enumerate(steps):
         name = f"__{out}_step{i}"
-        df = df.withColumn(name, F.expr(step(quoted(current))))
+        expr = step(quoted(current))
+        if i == len(steps) - 1:
+            expr = computed_once_sql(expr)
+        df = df.withColumn(name, F.expr(expr))
         temps.append(name)
         current = name
     df = df.withColumn(out, F.col(quoted(current)))

@@ -21,7 +21,7 @@ from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 17
 HOLDOUT_BUCKETS = 10
 EPS = 1e-7
 
@@ -71,7 +71,7 @@ def soft_label_rows(examples: DataFrame, text: str = "cleaned", label: str = "se
     return pos.unionByName(neg).where(F.col("__weight") > 0)
 
 
-def fit(trainable: DataFrame, reg_param: float = 1e-4, max_iter: int = 60) -> PipelineModel:
+def fit(trainable: DataFrame, reg_param: float = 1e-4, max_iter: int = 50) -> PipelineModel:
     return Pipeline(stages=_stages(reg_param, max_iter)).fit(soft_label_rows(trainable))
 
 
@@ -92,7 +92,7 @@ class TrainingResult:
     baseline_loss: float
 
 
-def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, max_iter: int = 60) -> TrainingResult:
+def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, max_iter: int = 50) -> TrainingResult:
     """Fit on the training side, measure on the held-out side, save, and record a version."""
     spark = trainable.sparkSession
     data = trainable.select("id", "cleaned", "sentiment").withColumn("__holdout", is_holdout("id"))
