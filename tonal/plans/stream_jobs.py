@@ -3,7 +3,7 @@ checkpoint in its run folder, and returns the final content of its sink."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import run_folder
 from ..sources.tables import read_table_stream
@@ -12,6 +12,8 @@ from ..streaming import queries as q
 from ..streaming.sinks import read_batches, run_with_restarts
 from .common import text_steps
 from .model_jobs import load_chosen, model_store
+from ..model.classifier import read_versions
+from ..model.online import OnlineTrainer
 
 
 def stream_enrich_comments(spark: SparkSession, base: str) -> DataFrame:
@@ -51,3 +53,32 @@ def stream_ingest_archive_files(spark: SparkSession, base: str) -> DataFrame:
     source = read_table_stream(spark, base, "comment_archive", max_files_per_trigger=1)
     run_with_restarts(lambda: q.archive_ingest_stream(source, folder, f"{folder}/checkpoint"))
     return read_batches(spark, f"{folder}/comments")
+
+
+_TRAINED: dict[str, str] = {}
+
+
+def _online_store(spark: SparkSession, base: str) -> str:
+    store = _TRAINED.get(base)
+    if store is None:
+        store = run_folder(spark, "online_model_store")
+        trainer = OnlineTrainer(spark, store)
+        source = read_table_stream(spark, base, "processed_messages", max_files_per_trigger=1)
+        run_with_restarts(lambda: q.train_stream(source, trainer, f"{store}/checkpoint"))
+        trainer.finish()
+        _TRAINED[base] = store
+    return store
+
+
+def stream_train_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Train from the processed stream, one update per 64 rows; returns the saved versions."""
+    return read_versions(spark, _online_store(spark, base))
+
+
+def training_loss_by_step(spark: SparkSession, base: str, every: int = 50) -> DataFrame:
+    """Mean cross-entropy against the soft labels of each training step, every ``every`` steps
+    and at the last step."""
+    store = _online_store(spark, base)
+    losses = OnlineTrainer(spark, store).step_losses()
+    last = losses.agg(F.max("step")).first()[0]
+    return losses.where(((losses.step % every) == 0) | (losses.step == F.lit(last))).select("step", "rows", "loss")

@@ -205,3 +205,32 @@ def archive_ingest_stream(lines: DataFrame, target: str, checkpoint: str, trigge
         write_batch(malformed_lines(parsed), f"{target}/quarantine", batch_id)
 
     return _writer(lines.select("line_no", "line"), "archive_ingest_stream", checkpoint, trigger).foreachBatch(each).start()
+
+
+# -- online training ---------------------------------------------------------------------------------
+
+
+def train_stream(processed_messages: DataFrame, trainer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Feed each micro-batch of the processed log to an ``OnlineTrainer`` (one Adam step per
+    ``rows_per_step`` rows); the trainer skips batch ids it has already applied."""
+    decoded = decode_processed_comments(processed_messages)
+    return _writer(decoded, "train_stream", checkpoint, trigger).foreachBatch(trainer.train_batch).start()
+
+
+def stop_when_idle(query: StreamingQuery, idle_seconds: float, poll_seconds: float = 1.0, sleep=None) -> None:
+    """Stop a continuously triggered query after ``idle_seconds`` without new input rows."""
+    import time as _time
+
+    sleep = sleep or _time.sleep
+    idle = 0.0
+    seen = None
+    while query.isActive and idle < idle_seconds:
+        sleep(poll_seconds)
+        progress = query.lastProgress
+        if progress is not None and progress.get("batchId") != seen:
+            seen = progress.get("batchId")
+            idle = 0.0 if progress.get("numInputRows", 0) > 0 else idle + poll_seconds
+        else:
+            idle += poll_seconds
+    if query.isActive:
+        query.stop()
