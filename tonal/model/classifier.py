@@ -15,13 +15,14 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-NUM_FEATURES = 1 << 17
+NUM_FEATURES = 1 << 16
 HOLDOUT_BUCKETS = 10
 EPS = 1e-7
 
@@ -71,7 +72,7 @@ def soft_label_rows(examples: DataFrame, text: str = "cleaned", label: str = "se
     return pos.unionByName(neg).where(F.col("__weight") > 0)
 
 
-def fit(trainable: DataFrame, reg_param: float = 1e-4, max_iter: int = 50) -> PipelineModel:
+def fit(trainable: DataFrame, reg_param: float = 1e-4, max_iter: int = 100) -> PipelineModel:
     return Pipeline(stages=_stages(reg_param, max_iter)).fit(soft_label_rows(trainable))
 
 
@@ -92,10 +93,15 @@ class TrainingResult:
     baseline_loss: float
 
 
-def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, max_iter: int = 50) -> TrainingResult:
+def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, max_iter: int = 100) -> TrainingResult:
     """Fit on the training side, measure on the held-out side, save, and record a version."""
     spark = trainable.sparkSession
-    data = trainable.select("id", "cleaned", "sentiment").withColumn("__holdout", is_holdout("id"))
+    # Fitting passes over the rows several times; decode them once (spilling to disk if large).
+    data = (
+        trainable.select("id", "cleaned", "sentiment")
+        .withColumn("__holdout", is_holdout("id"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     train = data.where(~F.col("__holdout"))
     held = data.where(F.col("__holdout"))
     model = fit(train, reg_param, max_iter)
@@ -117,6 +123,7 @@ def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, ma
         baseline_loss=float(evaluated["baseline"]) if evaluated["baseline"] is not None else float("nan"),
     )
     record_version(spark, store, "best", result.train_rows, result.holdout_loss, stamp, path)
+    data.unpersist()
     return result
 
 
