@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.percent import percent_positive
 from ..functions.text import WS
+from ..session import shared_root
 
 _EDGE_WS = f"^{WS}+|{WS}+$"
 
@@ -67,7 +68,12 @@ def running_totals(
     w_local = (
         Window.partitionBy(key, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = flagged.withColumn("__lp", F.sum("__pos").over(w_local)).withColumn("__lt", F.count(F.lit(1)).over(w_local))
+    # The local counts feed both the bucket totals and the final rows; checkpointing them keeps
+    # the mentions from being derived twice.
+    shared_root(mentions.sparkSession)
+    local = (
+        flagged.withColumn("__lp", F.sum("__pos").over(w_local)).withColumn("__lt", F.count(F.lit(1)).over(w_local)).checkpoint()
+    )
     per_bucket = local.groupBy(key, "__bucket").agg(F.max("__lp").alias("__bp"), F.max("__lt").alias("__bt"))
     w_prev = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(

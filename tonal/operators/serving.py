@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.percent import percent_positive
+from ..session import shared_root
 from ..sources.topics import message_seconds
 
 DEFAULT_MINUTES = 60
@@ -55,12 +56,15 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(rejection_reason().isNull())
 
 
-def snapshot_as_of(
-    requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600
-) -> DataFrame:
-    """For each request (``request_id, canonical, as_of``) the last snapshot to arrive at or
-    before ``as_of`` with the same canonical keyword, as a struct ``snap`` (NULL when none)."""
+def snapshot_as_of(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """For each request (``request_id, canonical, as_of`` and any other columns) the last snapshot
+    to arrive at or before ``as_of`` with the same canonical keyword, as a struct ``snap`` (NULL
+    when none). Request columns ride along through both levels, so no join back is needed and the
+    snapshot side is read once.
+    """
     snap = F.struct("positive", "total", "ts")
+    snap_type = snapshots.select(snap.alias("s")).schema["s"].dataType
+    req_cols = [c for c in requests.columns if c not in ("canonical",)]
     s = snapshots.select(
         "canonical",
         message_seconds(F.col("timestamp")).alias("__t"),
@@ -68,48 +72,46 @@ def snapshot_as_of(
         F.col("partition").alias("__p"),
         F.col("offset").alias("__o"),
         snap.alias("snap"),
-        F.lit(None).cast("bigint").alias("request_id"),
-    ).withColumn("__b", F.floor(F.col("__t") / bucket_seconds).cast("bigint"))
+        *[F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in req_cols],
+    )
     r = requests.select(
         "canonical",
         F.col("as_of").alias("__t"),
         F.lit(1).alias("__kind"),
         F.lit(None).cast("int").alias("__p"),
         F.lit(None).cast("bigint").alias("__o"),
-        F.lit(None).cast(s.schema["snap"].dataType).alias("snap"),
-        "request_id",
-    ).withColumn("__b", F.floor(F.col("__t") / bucket_seconds).cast("bigint"))
-    events = s.unionByName(r)
+        F.lit(None).cast(snap_type).alias("snap"),
+        *req_cols,
+    )
+    events = s.unionByName(r).withColumn("__b", F.floor(F.col("__t") / bucket_seconds).cast("bigint"))
     upto = (
         Window.partitionBy("canonical", "__b")
         .orderBy("__t", "__kind", "__p", "__o")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = (
-        events.withColumn("__found", F.last("snap", ignorenulls=True).over(upto))
-        .where(F.col("__kind") == 1)
-        .select("request_id", "canonical", "__b", "__found")
-    )
-    # Level two: one summary per (canonical, bucket) that has snapshots, ordered before requests
-    # of later buckets only (a request sorts ahead of its own bucket's summary).
-    summaries = s.groupBy("canonical", "__b").agg(
-        F.max_by("snap", F.struct("__t", "__p", "__o")).alias("snap")
-    ).select("canonical", "__b", F.lit(0).alias("__kind"), "snap", F.lit(None).cast("bigint").alias("request_id"))
-    pending = local.where(F.col("__found").isNull()).select(
-        "canonical", "__b", F.lit(-1).alias("__kind"), F.lit(None).cast(s.schema["snap"].dataType).alias("snap"), "request_id"
-    )
-    before = (
-        Window.partitionBy("canonical").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Three branches read the level-one result; it is checkpointed so the snapshot topic is
+    # decoded once (branches prune different columns, so their exchanges are not reused).
+    shared_root(requests.sparkSession)
+    windowed = events.withColumn("__found", F.last("snap", ignorenulls=True).over(upto)).checkpoint()
+    local = windowed.where(F.col("__kind") == 1)
+    answered = local.where(F.col("__found").isNotNull()).select("canonical", *req_cols, F.col("__found").alias("snap"))
+    # Level two: the last snapshot of each (canonical, bucket), taken from the same windowed rows,
+    # ordered ahead of later buckets' unanswered requests (a request sorts before its own bucket).
+    summaries = (
+        windowed.where(F.col("__kind") == 0)
+        .groupBy("canonical", "__b")
+        .agg(F.max_by("snap", F.struct("__t", "__p", "__o")).alias("snap"))
+        .select("canonical", "__b", F.lit(0).alias("__kind"), "snap", *[F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in req_cols])
     )
+    pending = local.where(F.col("__found").isNull()).select("canonical", "__b", F.lit(-1).alias("__kind"), "snap", *req_cols)
+    before = Window.partitionBy("canonical").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = (
         summaries.unionByName(pending)
         .withColumn("__prev", F.last("snap", ignorenulls=True).over(before))
         .where(F.col("__kind") == -1)
-        .select("request_id", "__prev")
-    )
-    return local.join(carried, "request_id", "left").select(
-        "request_id", F.coalesce("__found", "__prev").alias("snap")
+        .select("canonical", *req_cols, F.col("__prev").alias("snap"))
     )
+    return answered.unionByName(carried)
 
 
 def lookup(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600) -> DataFrame:
@@ -118,10 +120,8 @@ def lookup(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600)
     A snapshot answers when it exists, its ``ts >= as_of - 60 * minutes`` and its total is
     positive; otherwise the answer is 0, 0, NULL, 0. The keyword is echoed as typed.
     """
-    valid = valid_requests(requests)
-    found = snapshot_as_of(valid.select("request_id", "canonical", "as_of"), snapshots, bucket_seconds)
+    answered = snapshot_as_of(valid_requests(requests), snapshots, bucket_seconds)
     cutoff = F.col("as_of") - F.lit(60.0) * effective_minutes()
-    answered = valid.join(found, "request_id", "left")
     ok = F.col("snap").isNotNull() & (F.col("snap.ts") >= cutoff) & (F.col("snap.total") > 0)
     positive = F.when(ok, F.col("snap.positive")).otherwise(F.lit(0)).cast("bigint")
     total = F.when(ok, F.col("snap.total")).otherwise(F.lit(0)).cast("bigint")
