@@ -174,4 +174,21 @@ __all__ = [
     "decode_snapshot_fields",
     "message_seconds",
     "is_integer",
+    "read_topic",
+    "read_topic_stream",
 ]
+
+
+def read_topic(spark, servers: str, topic: str, starting: str = "earliest", options: dict | None = None):
+    """A broker topic as a batch DataFrame of messages, from ``starting`` offsets to the latest."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return reader.option("startingOffsets", starting).options(**(options or {})).load().select(*MESSAGE_SCHEMA.names)
+
+
+def read_topic_stream(spark, servers: str, topic: str, starting: str = "earliest", max_per_trigger: int | None = None, options: dict | None = None):
+    """A broker topic as a streaming DataFrame of messages; ``max_per_trigger`` caps each micro-batch."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    reader = reader.option("startingOffsets", starting)
+    if max_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+    return reader.options(**(options or {})).load().select(*MESSAGE_SCHEMA.names)
