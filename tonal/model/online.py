@@ -16,6 +16,7 @@ saved after each micro-batch, so a replayed batch id never steps twice and a res
 
 from __future__ import annotations
 
+import io
 import json
 import time
 from collections.abc import Iterator
@@ -31,9 +32,9 @@ from .classifier import EPS, record_version
 DIMENSIONS = 1 << 17
 
 
-def hashed_terms(cleaned: Column, dims: int = DIMENSIONS) -> Column:
-    """Feature indices of the cleaned tokens and their bigrams (space-joined), one per occurrence."""
-    toks = F.split(cleaned, " ")
+def hashed_terms(toks: Column, dims: int = DIMENSIONS) -> Column:
+    """Feature indices of tokens and their bigrams (space-joined), one per occurrence. ``toks``
+    must be a column of already split tokens: the lambda reads it once per element."""
     bigrams = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(toks) - 2, F.lit(-1))), lambda i: F.concat(toks[i], F.lit(" "), toks[i + 1])
     )
@@ -54,13 +55,16 @@ class TrainerState:
 
     def to_row(self) -> dict:
         meta = {"step": self.step, "best_loss": self.best_loss, "last_batch": self.last_batch, "stopped": self.stopped}
-        return {"meta": json.dumps(meta), "w": self.w.tolist(), "m": self.m.tolist(), "v": self.v.tolist()}
+        buf = io.BytesIO()
+        np.savez(buf, w=self.w, m=self.m, v=self.v)
+        return {"meta": json.dumps(meta), "arrays": bytearray(buf.getvalue())}
 
     @classmethod
     def from_row(cls, row) -> "TrainerState":
         meta = json.loads(row["meta"])
-        w = np.array(row["w"])
-        return cls(dims=len(w) - 1, w=w, m=np.array(row["m"]), v=np.array(row["v"]), **meta)
+        arrays = np.load(io.BytesIO(bytes(row["arrays"])))
+        w = arrays["w"]
+        return cls(dims=len(w) - 1, w=w, m=arrays["m"], v=arrays["v"], **meta)
 
 
 def _partial_gradients(weights):
@@ -132,7 +136,7 @@ class OnlineTrainer:
 
     def _save_state(self, batch_id: int) -> None:
         row = dict(self.state.to_row(), batch_id=batch_id)
-        df = self.spark.createDataFrame([row], "meta string, w array<double>, m array<double>, v array<double>, batch_id bigint")
+        df = self.spark.createDataFrame([row], "meta string, arrays binary, batch_id bigint")
         df.write.mode("overwrite").parquet(self._state_path(batch_id))
 
     def save_version(self, kind: str, loss: float | None) -> str:
@@ -168,8 +172,10 @@ class OnlineTrainer:
         s = self.state
         if batch_id <= s.last_batch or s.stopped:
             return
-        rows = batch.where((F.length("cleaned") > 0) & F.col("sentiment").isNotNull()).select(
-            "partition", "offset", F.col("sentiment").alias("label"), hashed_terms(F.col("cleaned"), s.dims).alias("terms")
+        rows = (
+            batch.where((F.length("cleaned") > 0) & F.col("sentiment").isNotNull())
+            .select("partition", "offset", F.col("sentiment").alias("label"), F.split("cleaned", " ").alias("__toks"))
+            .select("partition", "offset", "label", hashed_terms(F.col("__toks"), s.dims).alias("terms"))
         )
         numbered = global_sequence(rows, ["partition", "offset"], name="row_no")
         steps = numbered.withColumn("step_in_batch", ((F.col("row_no") - 1) / self.rows_per_step).cast("bigint"))
