@@ -44,7 +44,9 @@ def stream_keyword_totals(spark: SparkSession, base: str) -> DataFrame:
     q.use_rocksdb_state(spark)
     model = load_chosen(spark, model_store(spark, base))
     source = read_table_stream(spark, base, "processed_messages", max_files_per_trigger=1)
-    run_with_restarts(lambda: q.keyword_totals_stream(source, model, f"{folder}/snapshots", f"{folder}/checkpoint"))
+    run_with_restarts(
+        lambda: q.keyword_totals_stream(source, model, f"{folder}/snapshots", f"{folder}/checkpoint", topic=f"{folder}/snapshot_topic")
+    )
     return q.current_totals(spark, f"{folder}/snapshots")
 
 

@@ -14,7 +14,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    """A table of the folder, read with its declared schema when it has one."""
+    from .schemas import TABLE_SCHEMAS
+
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,8 +28,10 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     A dataset may be a single file or a folder of files; the stream watches the parent folder and
     keeps only files of this dataset.
     """
+    from .schemas import TABLE_SCHEMAS
+
     path = table_path(base, name)
-    schema = spark.read.parquet(path).schema
+    schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -151,6 +151,7 @@ def keyword_totals_stream(
     checkpoint: str,
     trigger: dict | None = None,
     clock=None,
+    topic: str | None = None,
 ) -> StreamingQuery:
     """Score each scorable message, explode its mentions and keep all-time counters per keyword.
 
@@ -176,6 +177,9 @@ def keyword_totals_stream(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         write_batch(out, snapshots, batch_id)
+        if topic is not None:
+            written = batch.sparkSession.read.parquet(batch_folder(snapshots, batch_id))
+            write_batch(snapshot_topic_messages(written), topic, batch_id)
 
     return _writer(counts, "keyword_totals_stream", checkpoint, trigger, mode="update").foreachBatch(each).start()
 
