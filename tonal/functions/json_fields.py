@@ -18,10 +18,41 @@ FLOAT_TYPES = ("DOUBLE", "FLOAT")
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+# Escape pairs, then string literals without escapes: two flat patterns, so Java's regex engine
+# never recurses per character on long bodies.
+_ESCAPE_PAIR = r"(?s)\\."
+_PLAIN_STRING = r'"[^"]*"'
+
+
+def single_value(text: Column) -> Column:
+    """True when nothing but whitespace follows the first complete JSON value.
+
+    Spark's JSON readers stop after the first value and ignore the rest (``{"a": 1}}`` parses), so
+    this is checked apart: outside string literals, the brackets must return to depth zero at the
+    last non-blank character.
+    """
+    bare = F.regexp_replace(F.regexp_replace(text, _ESCAPE_PAIR, ""), _PLAIN_STRING, "")
+    chars = F.regexp_extract_all(bare, F.lit(r"[^ \t\n\r]"), 0)
+    start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("closed"), F.lit(False).alias("bad"))
+
+    def step(acc, c):
+        opened = c.isin("{", "[")
+        shut = c.isin("}", "]")
+        return (
+            F.when(acc["closed"], F.struct(acc["d"].alias("d"), F.lit(True).alias("closed"), F.lit(True).alias("bad")))
+            .when(opened, F.struct((acc["d"] + 1).alias("d"), F.lit(False).alias("closed"), acc["bad"].alias("bad")))
+            .when(shut, F.struct((acc["d"] - 1).alias("d"), (acc["d"] - 1 == 0).alias("closed"), acc["bad"].alias("bad")))
+            .otherwise(acc)
+        )
+
+    return F.aggregate(chars, start, step, lambda acc: acc["closed"] & ~acc["bad"])
+
+
 def parse_object(text: Column) -> Column:
-    """VARIANT of a JSON object, or NULL when ``text`` is not one. Parsed once per row, also
-    when later filters test decoded fields."""
-    return computed_once(F.when(text.rlike(_OBJECT_START), F.try_parse_json(text)))
+    """VARIANT of a JSON object, or NULL when ``text`` is not exactly one. Parsed once per row,
+    also when later filters test decoded fields."""
+    parsed = F.try_parse_json(text)
+    return computed_once(F.when(text.rlike(_OBJECT_START) & parsed.isNotNull() & single_value(text), parsed))
 
 
 def _path(name: str) -> str:
