@@ -23,9 +23,14 @@ def text_steps(spark: SparkSession, base: str, lexicon: bool = True, tags: bool
     return TextSteps(spark, d)
 
 
+def messages(spark: SparkSession, base: str, topic: str) -> DataFrame:
+    """A topic table, spread over the cores before decoding when its scan is narrow."""
+    return spread(read_table(spark, base, topic))
+
+
 def raw_comments(spark: SparkSession, base: str) -> DataFrame:
-    """The raw topic read from the earliest offset and decoded, spread for text work."""
-    return spread(decode_raw_comments(read_table(spark, base, "raw_messages")))
+    """The raw topic read from the earliest offset and decoded."""
+    return decode_raw_comments(messages(spark, base, "raw_messages"))
 
 
 def raw_bodies(spark: SparkSession, base: str) -> DataFrame:
@@ -35,4 +40,4 @@ def raw_bodies(spark: SparkSession, base: str) -> DataFrame:
 
 def processed_log(spark: SparkSession, base: str) -> DataFrame:
     """The processed topic as a plain log, repeated ids included."""
-    return decode_processed_comments(read_table(spark, base, "processed_messages"))
+    return decode_processed_comments(messages(spark, base, "processed_messages"))

@@ -13,6 +13,7 @@ from ..session import run_folder
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import read_table
 from ..sources.topics import decode_snapshot_fields
+from .common import messages
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +31,14 @@ def decoded_snapshots(messages: DataFrame) -> DataFrame:
 
 
 def kept_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    snaps = decoded_snapshots(read_table(spark, base, "snapshot_messages"))
+    snaps = decoded_snapshots(messages(spark, base, "snapshot_messages"))
     return snaps.where("kept").select(*SNAPSHOT_COLUMNS)
 
 
 def decode_snapshot_messages(spark: SparkSession, base: str) -> DataFrame:
     """Kept snapshot messages; the skipped ones are written aside and counted."""
     folder = run_folder(spark, "decode_snapshot_messages")
-    snaps = decoded_snapshots(read_table(spark, base, "snapshot_messages"))
+    snaps = decoded_snapshots(messages(spark, base, "snapshot_messages"))
     write_table(snaps, f"{folder}/decoded")
     decoded = read_back(spark, f"{folder}/decoded")
     skipped = decoded.where(~F.col("kept")).count()
