@@ -75,9 +75,12 @@ def test_enrich_stream_equals_batch(spark, small):
     assert topic.count() == want.count()
 
 
-def test_upsert_stream_equals_keyed_view(spark, small):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_upsert_stream_equals_keyed_view(spark, small, compact_every):
     log = read_table(spark, small, "processed_messages")
-    folder = _drain_in_two_runs(spark, log, "offset", lambda s, f: q.upsert_stream(s, f"{f}/log", f"{f}/ck"))
+    folder = _drain_in_two_runs(
+        spark, log, "offset", lambda s, f: q.upsert_stream(s, f"{f}/log", f"{f}/ck", compact_every=compact_every)
+    )
     got = q.keyed_table_view(spark, f"{folder}/log").select(*PROCESSED_COLUMNS)
     want = keyed_view(decode_processed_comments(log)).select(*PROCESSED_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)

@@ -18,7 +18,7 @@ so a restart continues from the last committed batch instead of from zero.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.helpers import register_helpers
@@ -29,9 +29,9 @@ from ..operators.enrich import enrich_comments
 from ..operators.keyed import latest_by_key
 from ..operators.keywords import explode_keywords
 from ..sources.archive import malformed_lines, parse_lines, typed_comments
-from ..sources.topics import PROCESSED_COLUMNS, decode_processed_comments, decode_raw_comments, decode_snapshot_fields
+from ..sources.topics import PROCESSED_COLUMNS, PROCESSED_COMMENT_SCHEMA, decode_processed_comments, decode_raw_comments, decode_snapshot_fields
 from ..session import spread
-from .sinks import batch_folder, read_batches, write_batch
+from .sinks import batch_folder, batch_ids, read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -82,20 +82,42 @@ def enrich_stream(
 # -- keyed processed table -------------------------------------------------------------------------
 
 
-def upsert_stream(processed_messages: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each micro-batch's rows, already reduced to the newest per id, to the table log."""
+def upsert_stream(
+    processed_messages: DataFrame, log: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 50
+) -> StreamingQuery:
+    """Append each micro-batch's rows, already reduced to the newest per id, to the table log.
+
+    Every ``compact_every`` batches the view so far is written as a compacted snapshot, so
+    reading the table costs one snapshot plus the batches after it, not the whole history.
+    """
     rows = decode_processed_comments(processed_messages).select(*PROCESSED_COLUMNS, "partition", "offset")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         newest = latest_by_key(batch, ["id"], ["partition", "offset"], PROCESSED_COLUMNS)
-        write_batch(newest, log, batch_id)
+        write_batch(newest, f"{log}/batches", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            write_batch(_keyed_rows(spark, log, upto=batch_id), f"{log}/compacted", batch_id)
 
     return _writer(rows, "upsert_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
+def _keyed_rows(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
+    """Newest row per id over the latest compacted snapshot and the batches after it."""
+    snapshots = [b for b in batch_ids(spark, f"{log}/compacted") if upto is None or b < upto]
+    since = snapshots[-1] if snapshots else -1
+    parts = [batch_folder(f"{log}/compacted", since)] if snapshots else []
+    parts += [batch_folder(f"{log}/batches", b) for b in batch_ids(spark, f"{log}/batches") if b > since and (upto is None or b <= upto)]
+    if not parts:
+        schema = T.StructType(PROCESSED_COMMENT_SCHEMA.fields + [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(*parts)
+    return latest_by_key(rows, ["id"], ["partition", "offset"], PROCESSED_COLUMNS)
+
+
 def keyed_table_view(spark: SparkSession, log: str) -> DataFrame:
     """The keyed table: per id, the row with the greatest (partition, offset) over the whole log."""
-    return latest_by_key(read_batches(spark, log), ["id"], ["partition", "offset"], PROCESSED_COLUMNS)
+    return _keyed_rows(spark, log)
 
 
 # -- serving view ------------------------------------------------------------------------------------

@@ -53,3 +53,17 @@ def run_with_restarts(
             log.warning("stream %s failed; restart %d of %d in %.0f s", query.name, attempt + 1, attempts, delay_seconds)
             sleep(delay_seconds)
     raise AssertionError("unreachable")
+
+
+def _list_folders(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
+
+def batch_ids(spark: SparkSession, root: str, prefix: str = "batch-") -> list[int]:
+    """Ids of the batch folders under ``root`` that carry the given prefix."""
+    return sorted(int(n[len(prefix):]) for n in _list_folders(spark, root) if n.startswith(prefix) and n[len(prefix):].isdigit())
