@@ -51,8 +51,7 @@ def single_value(text: Column) -> Column:
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object, or NULL when ``text`` is not exactly one. Parsed once per row,
     also when later filters test decoded fields."""
-    parsed = F.try_parse_json(text)
-    return computed_once(F.when(text.rlike(_OBJECT_START) & parsed.isNotNull() & single_value(text), parsed))
+    return computed_once(F.when(text.rlike(_OBJECT_START) & single_value(text), F.try_parse_json(text)))
 
 
 def _path(name: str) -> str:
