@@ -131,12 +131,7 @@ def test_lookup_matches_brute_force(spark, data_root, folder, bucket):
         r.request_id: (r.positive, r.negative, r.percent_positive, r.num_samples_total)
         for r in lookup(reqs, snaps, bucket_seconds=bucket).collect()
     }
-    srows = [
-        dict(r.asDict(), t=r.timestamp.replace(tzinfo=timezone.utc).timestamp())
-        for r in snaps.withColumn("timestamp", F.col("timestamp")).collect()
-    ]
-    for s, r in zip(srows, snaps.select((F.unix_micros("timestamp") / 1e6).alias("t")).collect()):
-        s["t"] = r.t
+    srows = [r.asDict() for r in snaps.withColumn("t", F.unix_micros("timestamp") / 1e6).collect()]
     want = _brute_lookup(srows, [r.asDict() for r in read_table(spark, base, "lookup_requests").collect()])
     assert got == want
 
