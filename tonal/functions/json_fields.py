@@ -25,27 +25,22 @@ _PLAIN_STRING = r'"[^"]*"'
 
 
 def single_value(text: Column) -> Column:
-    """True when nothing but whitespace follows the first complete JSON value.
+    """True when nothing but whitespace follows the first complete JSON object.
 
     Spark's JSON readers stop after the first value and ignore the rest (``{"a": 1}}`` parses), so
-    this is checked apart: outside string literals, the brackets must return to depth zero at the
-    last non-blank character.
+    this is checked apart: the last non-blank character must be ``}``, and outside string
+    literals the brackets must first return to depth zero at the last bracket.
     """
     bare = F.regexp_replace(F.regexp_replace(text, _ESCAPE_PAIR, ""), _PLAIN_STRING, "")
-    chars = F.regexp_extract_all(bare, F.lit(r"[^ \t\n\r]"), 0)
-    start = F.struct(F.lit(0).alias("d"), F.lit(False).alias("closed"), F.lit(False).alias("bad"))
+    brackets = F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0)
+    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("zeros"))
 
     def step(acc, c):
-        opened = c.isin("{", "[")
-        shut = c.isin("}", "]")
-        return (
-            F.when(acc["closed"], F.struct(acc["d"].alias("d"), F.lit(True).alias("closed"), F.lit(True).alias("bad")))
-            .when(opened, F.struct((acc["d"] + 1).alias("d"), F.lit(False).alias("closed"), acc["bad"].alias("bad")))
-            .when(shut, F.struct((acc["d"] - 1).alias("d"), (acc["d"] - 1 == 0).alias("closed"), acc["bad"].alias("bad")))
-            .otherwise(acc)
-        )
-
-    return F.aggregate(chars, start, step, lambda acc: acc["closed"] & ~acc["bad"])
+        d = F.when(c.isin("{", "["), acc["d"] + 1).otherwise(acc["d"] - 1)
+        return F.struct(d.alias("d"), (acc["zeros"] + F.when(d == 0, 1).otherwise(0)).alias("zeros"))
+
+    balanced_once = F.aggregate(brackets, start, step, lambda acc: (acc["d"] == 0) & (acc["zeros"] == 1))
+    return text.rlike(r"\}[ \t\n\r]*$") & balanced_once
 
 
 def parse_object(text: Column) -> Column:
