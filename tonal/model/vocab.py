@@ -31,7 +31,7 @@ def build_vocab(cleaned: DataFrame, n: int = 30_000, column: str = "cleaned") ->
     spark = cleaned.sparkSession
     text = cleaned.select(F.col(column).alias("t")).where(F.col("t").isNotNull())
     chars = (
-        text.select(F.explode(F.regexp_extract_all("t", F.lit("(?s)."), 0)).alias("piece"))
+        text.select(F.explode(F.array_distinct(F.regexp_extract_all("t", F.lit("(?s)."), 0))).alias("piece"))
         .where(F.col("piece") != " ")
         .distinct()
         .select("piece", F.lit(1).alias("grp"), F.lit(0).alias("cnt"))
