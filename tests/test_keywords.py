@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 import brute
 from tonal.functions.percent import percent_positive
-from tonal.operators.keywords import explode_keywords, keyword_totals, running_totals, with_percent
+from tonal.operators.keywords import explode_keywords, keyword_totals, running_totals
 from tonal.plans import comment_jobs, keyword_jobs
-from tonal.plans.common import raw_bodies, text_steps
+from tonal.plans.common import raw_bodies
 from tonal.sources.dictionaries import load_dictionaries
 from tonal.sources.tables import read_table
 from tonal.sources.topics import decode_raw_comments

@@ -193,9 +193,6 @@ class TextSteps:
             f"ELSE (greatest(-1.0D, least(1.0D, CAST(acc.s AS DOUBLE) / (CAST(acc.n AS DOUBLE) * 1e13D))) + 1.0D) / 2.0D END)"
         )
 
-    def lexicon_sentiment(self, x: str) -> str:
-        return self.score_tokens(space_tokens(x))
-
     # -- nouns ----------------------------------------------------------------------------------
     def extract_nouns(self, x: str) -> str:
         """Tokens are runs of characters other than whitespace and ! ? #; nouns are those tagged

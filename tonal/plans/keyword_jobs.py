@@ -111,15 +111,21 @@ def upsert_processed_table(spark: SparkSession, base: str) -> DataFrame:
     return merged.select(*PROCESSED_COLUMNS)
 
 
-def snapshot_messages(running: DataFrame, clock: F.Column | None = None) -> DataFrame:
-    """Snapshot messages, one per mention: key is the keyword's UTF-8 bytes, the value a JSON
-    object with keyword, positive, total, percent_positive and a whole-second processing clock."""
-    stamp = clock if clock is not None else F.floor(message_seconds(F.col("timestamp"))).cast("bigint")
-    value = F.to_json(
+def snapshot_value(stamp: F.Column) -> F.Column:
+    """A snapshot message value: keyword, positive, total, percent_positive and the processing
+    clock in whole epoch seconds, as JSON with nulls written."""
+    return F.to_json(
         F.struct("keyword", "positive", "total", "percent_positive", stamp.alias("timestamp")),
         {"ignoreNullFields": "false"},
     )
-    return running.select("partition", "offset", "pos", F.encode("keyword", "UTF-8").alias("key"), value.alias("value"))
+
+
+def snapshot_messages(running: DataFrame, clock: F.Column | None = None) -> DataFrame:
+    """Snapshot messages, one per mention, keyed by the keyword's UTF-8 bytes; in a batch run the
+    clock is the mention's message time floored to the second."""
+    stamp = clock if clock is not None else F.floor(message_seconds(F.col("timestamp"))).cast("bigint")
+    key = F.encode("keyword", "UTF-8").alias("key")
+    return running.select("partition", "offset", "pos", key, snapshot_value(stamp).alias("value"))
 
 
 def publish_keyword_snapshots(spark: SparkSession, base: str, sink: TopicSink | None = None) -> DataFrame:

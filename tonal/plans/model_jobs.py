@@ -18,7 +18,7 @@ from ..session import run_folder, spread
 from ..sources.sinks import TopicSink, read_back, write_table
 from ..sources.tables import read_table
 from .common import processed_log, text_steps
-from .keyword_jobs import scorable, snapshot_messages, trainable
+from .keyword_jobs import scorable, snapshot_value, trainable
 
 _STORES: dict[str, str] = {}
 
@@ -83,12 +83,10 @@ def score_and_count_keywords(spark: SparkSession, base: str, sink: TopicSink | N
     folder = run_folder(spark, "score_and_count_keywords")
     write_table(totals.select("keyword", "positive", "total", "percent_positive"), f"{folder}/totals")
     result = read_back(spark, f"{folder}/totals")
-    stamped = result.withColumn("timestamp", F.unix_timestamp())
-    messages = snapshot_messages(
-        stamped.withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint")).withColumn("pos", F.lit(None).cast("int")),
-        clock=F.col("timestamp"),
+    messages = result.select(
+        F.encode("keyword", "UTF-8").alias("key"), snapshot_value(F.unix_timestamp()).cast("binary").alias("value")
     )
-    (sink or TopicSink(f"{folder}/snapshot_topic")).write(messages.select("key", F.col("value").cast("binary")))
+    (sink or TopicSink(f"{folder}/snapshot_topic")).write(messages)
     return result
 
 
