@@ -34,3 +34,18 @@ def test_steps_per_rows_replay_and_resume(spark, data_root):
     resumed.finish()
     kinds = {r.kind for r in spark.read.parquet(f"{store}/versions").collect()}
     assert {"latest", "final"} <= kinds
+
+
+def test_online_scores_match_numpy(spark, data_root):
+    from tonal.model.online import hashed_terms, score_online
+
+    log = decode_processed_comments(read_table(spark, f"{data_root}/sf0.001", "processed_messages"))
+    rows = log.where(F.length("cleaned") > 0)
+    rng = np.random.default_rng(5)
+    w = rng.normal(0, 0.1, (1 << 10) + 1)
+    scored = score_online(rows, w).select("cleaned", "probability")
+    terms = rows.select("cleaned", F.split("cleaned", " ").alias("t")).select("cleaned", hashed_terms(F.col("t"), 1 << 10).alias("idx"))
+    want = {r.cleaned: 1 / (1 + np.exp(-(w[-1] + w[np.asarray(r.idx, dtype=int)].sum()))) for r in terms.collect()}
+    got = scored.collect()
+    assert len(got) == rows.count()
+    assert all(abs(r.probability - want[r.cleaned]) < 1e-12 for r in got)

@@ -228,3 +228,31 @@ class OnlineTrainer:
 
     def step_losses(self) -> DataFrame:
         return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.store}/step_losses")
+
+
+def load_weights(spark: SparkSession, path: str, dims: int = DIMENSIONS) -> np.ndarray:
+    """A saved online version as a dense weight vector (bias last). The table has at most
+    ``dims + 1`` rows, so it is bounded by the model, not by the data."""
+    w = np.zeros(dims + 1)
+    for r in spark.read.parquet(path).collect():
+        w[dims if r.idx < 0 else r.idx] = r.w
+    return w
+
+
+def score_online(df: DataFrame, weights: np.ndarray, out: str = "probability") -> DataFrame:
+    """Add the probability of positive under an online version; ``df`` needs ``cleaned``.
+
+    The weights are broadcast once; each Arrow batch of hashed terms is scored in numpy."""
+    spark = df.sparkSession
+    dims = len(weights) - 1
+    shared = spark.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("double")
+    def probability(terms: pd.Series) -> pd.Series:
+        w = shared.value
+        z = np.fromiter((w[dims] + w[np.asarray(t, dtype=np.int64)].sum() for t in terms), dtype=float, count=len(terms))
+        return pd.Series(1.0 / (1.0 + np.exp(-z)), index=terms.index)
+
+    staged = df.withColumn("__toks", F.split("cleaned", " "))
+    staged = staged.withColumn("__terms", hashed_terms(F.col("__toks"), dims))
+    return staged.withColumn(out, probability(F.col("__terms"))).drop("__toks", "__terms")

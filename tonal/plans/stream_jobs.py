@@ -13,7 +13,11 @@ from ..streaming.sinks import read_batches, run_with_restarts
 from .common import text_steps
 from .model_jobs import load_chosen, model_store
 from ..model.classifier import read_versions
-from ..model.online import OnlineTrainer
+from ..model.online import OnlineTrainer, load_weights, score_online
+from ..model.versions import choose_one
+from ..session import spread
+from .common import processed_log
+from .keyword_jobs import scorable
 
 
 def stream_enrich_comments(spark: SparkSession, base: str) -> DataFrame:
@@ -84,3 +88,12 @@ def training_loss_by_step(spark: SparkSession, base: str, every: int = 50) -> Da
     losses = OnlineTrainer(spark, store).step_losses()
     last = losses.agg(F.max("step")).first()[0]
     return losses.where(((losses.step % every) == 0) | (losses.step == F.lit(last))).select("step", "rows", "loss")
+
+
+def score_with_online_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score every scorable comment with the online trainer's chosen version (best, else latest,
+    else final), loaded once."""
+    store = _online_store(spark, base)
+    weights = load_weights(spark, choose_one(read_versions(spark, store)))
+    rows = spread(scorable(processed_log(spark, base)))
+    return score_online(rows, weights).select("partition", "offset", "id", "probability")
