@@ -42,7 +42,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy row-local work enough tasks.
 
     A scan that yields fewer partitions than the cluster has cores (one large row group, say) is
-    split by a hash of the whole row; a scan that is already wide is left untouched, so large
+    dealt round-robin over that many partitions; a scan that is already wide is left untouched, so large
     inputs pay no extra shuffle.
     """
     spark = df.sparkSession
