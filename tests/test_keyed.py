@@ -44,3 +44,20 @@ def test_merges_match_latest_row_per_key(spark):
             assert (k, p, v) in set(seen)
     assert table.versions() == list(range(1, len(batches) + 1))
     assert table.read().columns == ["id", "pos", "value"]
+
+
+def test_unfinished_merge_is_ignored_and_replaced(spark):
+    folder = tempfile.mkdtemp(prefix="tonal-keyed-")
+    table = KeyedTable(spark, f"{folder}/t", key=["id"], order=["pos"])
+    schema = "id string, pos bigint, value string"
+    table.merge(spark.createDataFrame([("a", 1, "a1"), ("b", 2, "b2")], schema))
+    # A merge that stopped before committing: its files exist, its _SUCCESS marker does not.
+    spark.createDataFrame([("a", 9, "lost")], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{folder}/t/delta=00000002")
+    assert table.versions() == [1]
+    assert {r.id: r.value for r in table.read().collect()} == {"a": "a1", "b": "b2"}
+
+    got = table.merge(spark.createDataFrame([("b", 3, "b3")], schema))
+    assert table.versions() == [1, 2]
+    assert {r.id: r.value for r in got.collect()} == {"a": "a1", "b": "b3"}
