@@ -50,7 +50,7 @@ def found(docs):
 
 def test_removed_bytes_equal_those_of_all_strings(spark):
     rows = made_up_rows()
-    assert found(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "2 AS `row`")) == removed(rows)
+    assert found(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "2 AS `row`", "3 AS n_bytes")) == removed(rows)
 
 
 def test_repeated_rows_and_empty_table(spark):

@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tonal.sources.tables import read_table
 
-from . import host_rules, jaccard_join, language, main_text, suffix_dedup, toxicity
+from . import (
+    contamination,
+    host_rules,
+    jaccard_join,
+    language,
+    lm_scoring,
+    main_text,
+    packing,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 
 
 def _fold(folds: int) -> Column:
@@ -27,6 +40,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
+def score_likeness_to_good_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good, compared with all documents."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    return lm_scoring.score_documents(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+
+
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice or more."""
     found = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
@@ -38,6 +58,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return host_rules.filter_by_quality(read_table(spark, folder, "documents"))
 
 
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in training sequences of a byte-level model."""
+    return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
 def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
@@ -52,3 +77,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
     scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model, "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def write_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Token files of all documents, described by reading them back.
+
+    ``tokenizer`` is the path of a ``tokenizers`` file, by default one in the folder ``TOKENIZER_DIR``.
+    """
+    return token_files.encode_documents(
+        read_table(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage that occurs in a document, exactly or with few edits."""
+    return contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

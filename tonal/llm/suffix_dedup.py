@@ -149,25 +149,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = span[1]
             kept.append(data[at:])
             results.append((len(data), removed, runs, b"".join(kept)))
-        n_bytes, n_removed, n_spans, kept_bytes = zip(*results, strict=True) if results else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in range(batch.num_columns - 2)), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept_bytes, pa.binary())],
-            [*batch.schema.names[:-2], "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+        counts = [pa.array([r[n] for r in results], pa.int64()) for n in range(3)]
+        kept = pa.array([r[3] for r in results], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["other"], *counts, kept], ["other", *COUNTS, "kept"])
+
+
+COUNTS = ["n_bytes", "n_removed", "n_spans"]
 
 
 def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept``: each text without the bytes that repeat.
+    """Each row of ``docs (doc_id, text)`` without the bytes that repeat.
 
-    Texts are read as UTF-8 bytes. A byte goes when a 200-byte string that covers it also starts
-    anywhere else, in the same text or another; all copies go, the first included. ``kept`` holds the
-    remaining bytes, which may begin or end inside a character. A null or short text loses nothing.
-    Rows that repeat a ``doc_id`` are separate texts. Other columns are ignored.
+    ``text`` gives way to ``n_bytes, n_removed, n_spans, kept``; other columns stay, unless they have one
+    of these names. Texts are read as UTF-8 bytes. A byte goes when a 200-byte string that covers it also
+    starts anywhere else, in the same text or another; all copies go, the first included. ``kept`` holds
+    the remaining bytes, which may begin or end inside a character. A null or short text loses nothing.
+    Repeated rows are separate texts.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    others = [c for c in docs.columns if c not in ("text", "kept", *COUNTS)]
+    text = F.col("text").cast("string")
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("other"), text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
     spans = repeated_spans(texts.select("row", "text").where(f"octet_length(text) >= {WINDOW}"), batches)
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = texts.join(spans, "row", "left").select("doc_id", F.col("text").cast("binary").alias("text"), "spans")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return joined.mapInArrow(_cut, schema)
+    joined = texts.join(spans, "row", "left").select("other", F.col("text").cast("binary").alias("text"), "spans")
+    schema = joined.select("other").schema
+    for name in COUNTS:
+        schema = schema.add(name, "long")
+    return joined.mapInArrow(_cut, schema.add("kept", "binary")).select("other.*", *COUNTS, "kept")
