@@ -6,8 +6,8 @@ sorted by a fingerprint of the bytes that follow. A repeated window repeats its
 repeat is missed. Each entry also has a fingerprint of all windows that share its anchor.
 
 ``SuffixIndex`` keeps a logarithmic family of such arrays. A new batch gets its own array, which is
-merge-scanned against all levels for repeated anchors; then levels of equal size merge, so an entry is
-rewritten only once per doubling of the corpus.
+merge-scanned against all levels for repeated anchors. Levels of equal size merge before the next batch
+comes, so an entry is rewritten only once per doubling of the corpus.
 
 Entries whose windows repeat as a whole are removed at once. Where only a part repeats, at the edges
 of a copied passage, the same comparison runs again on those few windows with longer anchors, down
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .anchors import RollingHash, find_anchors
-from .stored import stored
+from .stored import discard, stored
 from .textbytes import text_slices
 
 #: Length in bytes of the repeated strings to remove.
@@ -68,17 +68,17 @@ class SuffixIndex:
 
     def add(self, batch: DataFrame) -> DataFrame:
         """Add a batch's entries; return the anchors that it repeats itself or shares with earlier ones."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, later), (_, earlier) = self.levels.pop(), self.levels.pop()
+            self.levels.append((2 * size, stored(_sorted(earlier.union(later)), "suffix-array")))
+            discard(earlier)
+            discard(later)
         level = stored(_sorted(batch), "suffix-array")
         repeated = level.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
         for _, earlier in self.levels:
             repeated = repeated.union(earlier.select("key").join(level.select("key").distinct(), "key", "left_semi"))
-        repeated = stored(repeated.distinct(), "repeated-anchors")
-        size = 1
-        while self.levels and self.levels[-1][0] == size:
-            level = stored(_sorted(self.levels.pop()[1].union(level)), "suffix-array")
-            size *= 2
-        self.levels.append((size, level))
-        return repeated
+        self.levels.append((1, level))
+        return stored(repeated.distinct(), "repeated-anchors")
 
     def entries(self) -> DataFrame:
         return reduce(DataFrame.union, (table for _, table in self.levels))
@@ -108,17 +108,24 @@ def repeated_spans(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     entries = stored(entries, "suffix-entries")
     index = SuffixIndex()
     repeated = [index.add(entries.where(F.col("batch") == n).drop("batch")) for n in range(batches)]
+    discard(entries)
     repeated = reduce(DataFrame.union, repeated).distinct()
-    spans, open_windows = compare(stored(index.entries().join(repeated, "key"), "repeated-entries").select(*_names(ENTRY)))
+    held = stored(index.entries().join(repeated, "key").select(*_names(ENTRY)), "repeated-entries")
+    for _, level in index.levels:
+        discard(level)
+    spans, open_windows = compare(held)
     found = [stored(spans, "repeated-spans")]
+    discard(held)
 
     asked = open_windows.groupBy("row").agg(F.collect_list(F.struct("start", "count", "copies")).alias("asked"))
     cut = texts.join(asked, "row").select("row", F.col("text").cast("binary").alias("text"), F.explode("asked").alias("a"))
     pieces = cut.select("row", F.col("a.start").alias("base"), F.col("a.copies").alias("copies"), _bytes("text", "a.start", "a.count").alias("text"))
     pieces = stored(pieces, "open-windows")
     for gram in GRAMS[1:]:
-        spans, open_windows = compare(stored(suffix_entries(pieces, gram), "closer-entries"))
+        held = stored(suffix_entries(pieces, gram), "closer-entries")
+        spans, open_windows = compare(held)
         found.append(stored(spans, "repeated-spans"))
+        discard(held)
         inner = open_windows.withColumnRenamed("copies", "n")
         cut = pieces.drop("copies").join(inner, ["row", "base"])
         pieces = cut.select("row", F.col("start").alias("base"), F.col("n").alias("copies"), _bytes("text", "start - base", "count").alias("text"))
