@@ -63,7 +63,7 @@ def test_single_steps(spark, steps):
         (tx.strip_tags, brute.strip_tags),
         (tx.strip_urls, brute.strip_urls),
         (tx.expand_shortcodes, brute.expand_shortcodes),
-        (tx.strip_punctuation, lambda t: t.translate(brute.PUNCT_TABLE)),
+        (tx.strip_punctuation, brute.strip_punctuation),
         (tx.normalize_whitespace, brute.normalize_whitespace),
     ]
     for step, ref in cases:
