@@ -17,8 +17,9 @@ from tonal.operators.serving import latest_per_canonical
 from tonal.plans.common import text_steps
 from tonal.plans.keyword_jobs import keyed_view, trainable
 from tonal.plans.serving_jobs import decoded_snapshots
+from tonal.plans.stream_jobs import stream_ingest_archive_files, stream_upsert_processed_table
 from tonal.sources.archive import typed_comments, parse_lines
-from tonal.sources.tables import read_table
+from tonal.sources.tables import read_table, read_table_stream
 from tonal.sources.topics import PROCESSED_COLUMNS, decode_processed_comments, decode_raw_comments
 from tonal.streaming import queries as q
 from tonal.streaming.sinks import read_batches, run_with_restarts
@@ -120,3 +121,29 @@ def test_archive_stream_equals_batch(spark, small):
     assert rows_of_spark(got) == rows_of_spark(want)
     quarantined = read_batches(spark, f"{folder}/quarantine").count()
     assert quarantined + got.count() == lines.count()
+
+
+def test_files_of_a_micro_batch_are_limited_only_on_request(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="tonal-files-")
+    messages = read_table(spark, sf001, "processed_messages")
+    messages.repartition(10, "offset").write.parquet(f"{folder}/processed_messages.parquet")
+
+    def batches(limit):
+        seen = []
+        source = read_table_stream(spark, folder, "processed_messages", limit)
+        query = source.writeStream.trigger(availableNow=True).foreachBatch(lambda df, n: seen.append(df.count()))
+        query.start().awaitTermination()
+        return [n for n in seen if n]
+
+    assert len(batches(None)) == 1
+    assert len(batches(1)) == 10
+    together, apart = (stream_upsert_processed_table(spark, folder, limit) for limit in (None, 1))
+    assert rows_of_spark(together) == rows_of_spark(apart)
+
+
+def test_repeated_keys_keep_the_last_value_in_streams(spark):
+    folder = tempfile.mkdtemp(prefix="tonal-keys-")
+    line = '{"id": "a1", "body": "first", "author": "x", "created_utc": 5, "body": "last"}'  # made up for this test
+    spark.createDataFrame([(0, line)], "line_no long, line string").write.parquet(f"{folder}/comment_archive.parquet")
+    assert [r.body for r in typed_comments(parse_lines(read_table(spark, folder, "comment_archive"))).collect()] == ["last"]
+    assert [r.body for r in stream_ingest_archive_files(spark, folder).collect()] == ["last"]

@@ -7,7 +7,7 @@ is not valid JSON, or not a JSON object, decodes to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 from .once import computed_once
 
@@ -43,9 +43,15 @@ def single_value(text: Column) -> Column:
     return text.rlike(r"\}[ \t\n\r]*$") & balanced_once
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse JSON objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object, or NULL when ``text`` is not exactly one. Parsed once per row,
-    also when later filters test decoded fields."""
+    also when later filters test decoded fields. Of a repeated key the last value counts."""
+    accept_repeated_keys(SparkSession.active())
     return computed_once(F.when(text.rlike(_OBJECT_START) & single_value(text), F.try_parse_json(text)))
 
 

@@ -53,7 +53,8 @@ def unescape_html(x: str) -> str:
 
 
 def lowercase(x: str) -> str:
-    return f"lower({x})"
+    """Lower case that does not follow the JVM's locale: Turkish ones treat both forms of I apart."""
+    return f"lower(replace(replace({x}, '\u0130', 'i\u0307'), 'I', 'i'))"
 
 
 def strip_urls(x: str) -> str:

@@ -50,7 +50,7 @@ def train_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def scored_comments(spark: SparkSession, base: str) -> DataFrame:
     model = load_chosen(spark, model_store(spark, base))
-    rows = spread(scorable(processed_log(spark, base)))
+    rows = scorable(processed_log(spark, base))
     return classifier.score(model, rows)
 
 
@@ -103,7 +103,7 @@ def encode_tokens(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "encode_tokens")
     write_table(build_token_vocab(spark, base), f"{folder}/vocab")
     vocab = read_back(spark, f"{folder}/vocab")
-    rows = spread(scorable(processed_log(spark, base)).select("partition", "offset", "cleaned"))
+    rows = scorable(processed_log(spark, base)).select("partition", "offset", "cleaned")
     return encode(rows, vocab).select("partition", "offset", "input_ids")
 
 

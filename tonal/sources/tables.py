@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.json_fields import accept_repeated_keys
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -30,6 +32,7 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     """
     from .schemas import TABLE_SCHEMAS
 
+    accept_repeated_keys(spark)
     path = table_path(base, name)
     schema = TABLE_SCHEMAS.get(name) or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
