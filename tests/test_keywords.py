@@ -45,8 +45,7 @@ def test_counting_example(spark):
     assert phone == [(1, 1), (2, 2), (3, 3), (3, 4)]
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 3600])
-def test_running_totals_hot_key_matches_brute_force(spark, bucket_seconds):
+def test_running_totals_hot_key_matches_brute_force(spark):
     rng = random.Random(3)
     rows = []
     for i in range(4000):
@@ -57,7 +56,7 @@ def test_running_totals_hot_key_matches_brute_force(spark, bucket_seconds):
     order = ["timestamp", "partition", "offset", "pos"]
     got = {
         (r.partition, r.offset): (r.positive, r.total)
-        for r in running_totals(df, F.col("pos_flag"), order, bucket_seconds=bucket_seconds).collect()
+        for r in running_totals(df, F.col("pos_flag"), order).collect()
     }
     counts = defaultdict(lambda: [0, 0])
     want = {}
@@ -122,3 +121,15 @@ def test_enrich_matches_brute_force(spark, sf001):
         assert r.cleaned == c
         assert r.nouns == ", ".join(brute.nouns(c, d))
         assert r.sentiment == pytest.approx(brute.sentiment(c, d), abs=1e-12)
+
+
+def test_running_totals_split_a_hot_keyword(spark):
+    """One keyword over many seconds and one burst within a second: neither fills one range."""
+    rows = [("spread", n, n) for n in range(4000)] + [("burst", 7, n) for n in range(4000)] + [("rare", 5, 1)]
+    mentions = spark.createDataFrame(rows, "keyword string, timestamp long, offset long").repartition(5)
+    running = running_totals(mentions, F.col("offset") % 3 == 0, ["timestamp", "offset"])
+    found = {(r.keyword, r.offset): (r.positive, r.total) for r in running.collect()}
+    assert found == {(k, n): (1 + n // 3, n + 1) if k != "rare" else (0, 1) for k, _, n in rows}
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = mentions.repartitionByRange(ranges, "keyword", "timestamp", "offset").groupBy(F.spark_partition_id().alias("range"), "keyword").count()
+    assert max(r["count"] for r in dealt.collect()) < 3000

@@ -46,43 +46,30 @@ def with_percent(totals: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(
-    mentions: DataFrame,
-    positive: Column,
-    order: list[str],
-    time_column: str = "timestamp",
-    key: str = "keyword",
-    bucket_seconds: int = 1,
-) -> DataFrame:
+def running_totals(mentions: DataFrame, positive: Column, order: list[str], key: str = "keyword") -> DataFrame:
     """Cumulative ``positive`` and ``total`` of each keyword after every mention, in ``order``.
 
-    ``order`` must start with ``time_column``. A single window per keyword would put a hot keyword
-    on one task, so the prefix sum runs in two levels: mentions are grouped by keyword and time
-    bucket, counted within the bucket, and each bucket adds the totals of the keyword's earlier
-    buckets. The bucket table has one row per keyword and bucket, so its window stays small
-    however many mentions a keyword has.
+    A single window per keyword would put a hot keyword on one task. Instead mentions are dealt over
+    tasks by ranges of keyword and ``order``, which splits a hot keyword like any other rows, even
+    within one moment. They are counted within each range, and each range adds the keyword's totals
+    in earlier ranges; of those there is one row per keyword and range.
     """
-    micros = F.unix_micros(F.col(time_column))
-    bucket = F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
-    flagged = mentions.withColumn("__bucket", bucket).withColumn("__pos", F.when(positive, 1).otherwise(0))
-    w_local = (
-        Window.partitionBy(key, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # The local counts feed both the bucket totals and the final rows; checkpointing them keeps
-    # the mentions from being derived twice.
-    shared_root(mentions.sparkSession)
-    local = (
-        flagged.withColumn("__lp", F.sum("__pos").over(w_local)).withColumn("__lt", F.count(F.lit(1)).over(w_local)).checkpoint()
-    )
-    per_bucket = local.groupBy(key, "__bucket").agg(F.max("__lp").alias("__bp"), F.max("__lt").alias("__bt"))
-    w_prev = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
+    spark = mentions.sparkSession
+    shared_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flagged = mentions.withColumn("__pos", F.when(positive, 1).otherwise(0))
+    ranged = flagged.repartitionByRange(ranges, key, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(key, "__range").agg(F.sum("__pos").alias("__p"), F.count(F.lit(1)).alias("__t"))
+    earlier = Window.partitionBy(key).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
         key,
-        "__bucket",
-        F.coalesce(F.sum("__bp").over(w_prev), F.lit(0)).alias("__op"),
-        F.coalesce(F.sum("__bt").over(w_prev), F.lit(0)).alias("__ot"),
+        "__range",
+        F.coalesce(F.sum("__p").over(earlier), F.lit(0)).alias("__op"),
+        F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__ot"),
     )
-    joined = local.join(offsets, [key, "__bucket"])
+    so_far = Window.partitionBy(key, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = ranged.withColumn("__lp", F.sum("__pos").over(so_far)).withColumn("__lt", F.count(F.lit(1)).over(so_far))
+    joined = counted.join(offsets, [key, "__range"])
     return joined.withColumn("positive", (F.col("__lp") + F.col("__op")).cast("bigint")).withColumn(
         "total", (F.col("__lt") + F.col("__ot")).cast("bigint")
-    ).drop("__bucket", "__pos", "__lp", "__lt", "__op", "__ot")
+    ).drop("__range", "__pos", "__lp", "__lt", "__op", "__ot")
