@@ -17,7 +17,7 @@ The work runs in these steps, none of which gathers a group of similar documents
 3. Prefix n-grams meet by value. Each node is verified against one leader of the n-grams it shares,
    which joins most groups of copies with one comparison per member.
 4. Nodes of different groups that still share enough prefix n-grams are verified pair by pair, so no
-   link between groups is lost.
+   link between groups is lost. Similar nodes of a group are first compared as one.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ MATCHES = (1, 2, 4, 8, 16)
 #: Documents of a frequent n-gram that one task should meet at most.
 SALT_ROWS = 20_000
 
+#: Columns that tell how many prefix n-grams two nodes must share.
+SIZES = ("a_n_shingles", "b_n_shingles", "a_matches", "b_matches")
+
 SIGNED = "doc_id long, n_shingles long, node long, matches int, tokens array<struct<token:long,salt:int>>"
 
 
@@ -213,22 +216,44 @@ def verified(texts: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, t
     return pairs.select("a", "b").join(of_a, "a").join(of_b, "b").mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long")
 
 
-def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
-    """Pairs of nodes in different groups that share enough prefix n-grams to reach the threshold.
+def _meetings(rows: DataFrame, threshold: int) -> DataFrame:
+    """A row per n-gram of ``rows`` and two of its holders ``a, b`` in different groups, if their sizes allow a link."""
+    a, b = (rows.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n_shingles", "matches", "part"))) for side in "ab")
+    met = a.join(b, "token").where("a_node < b_node AND a_part <> b_part").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
+    return met.select("token", F.col("a_node").alias("a"), F.col("b_node").alias("b"), *SIZES)
+
+
+def _sharing_enough(met: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` that meet in enough prefix n-grams to reach the threshold.
 
     Of a set of ``n`` n-grams, ``ceil(threshold * n) - matches`` lie beyond its prefix. What a pair
     needs in common, less what can still match there, must match within the prefixes.
     """
+    beyond = "greatest({})".format(", ".join(f"ceil({threshold} * {s}_n_shingles / 100) - {s}_matches" for s in "ab"))
+    needed = f"ceil({threshold} * (a_n_shingles + b_n_shingles) / {100 + threshold})"
+    return met.groupBy("a", "b", *SIZES).count().where(f"count >= {needed} - {beyond}").select("a", "b")
+
+
+def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of nodes in different groups that share enough prefix n-grams to reach the threshold.
+
+    Nodes of one group with equal set sizes and prefix rules are kin. Two nodes share no more prefix
+    n-grams than their kin do together, so kin are compared first, and only nodes of kin that share
+    enough meet one by one. A large group of copies thus meets its surroundings once, not once per copy.
+    """
     grouped = shared.join(groups.withColumnRenamed("vertex", "node"), "node", "left")
     grouped = grouped.select("token", "node", "n_shingles", "matches", F.coalesce("component", "node").alias("part"))
     mixed = grouped.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").select("token")
-    rows = stored(grouped.join(mixed, "token"), "mixed-ngrams")
-    a, b = (rows.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n_shingles", "matches", "part"))) for side in "ab")
-    met = a.join(b, "token").where("a_node < b_node AND a_part <> b_part").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
-    counted = met.groupBy("a_node", "b_node", "a_n_shingles", "b_n_shingles", "a_matches", "b_matches").count()
-    beyond = "greatest({})".format(", ".join(f"ceil({threshold} * {s}_n_shingles / 100) - {s}_matches" for s in "ab"))
-    needed = f"ceil({threshold} * (a_n_shingles + b_n_shingles) / {100 + threshold})"
-    return counted.where(f"count >= {needed} - {beyond}").select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    rows = grouped.join(mixed, "token").withColumn("kin", F.xxhash64("part", "n_shingles", "matches"))
+    rows = stored(rows, "mixed-ngrams")
+
+    kin = rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "part").distinct()
+    met = _meetings(kin, threshold)
+    close = stored(_sharing_enough(met, threshold), "close-kin")
+    met = met.join(close, ["a", "b"], "left_semi").withColumnsRenamed({"a": "a_kin", "b": "b_kin"})
+    for side in "ab":
+        met = met.join(rows.select("token", F.col("kin").alias(f"{side}_kin"), F.col("node").alias(side)), ["token", f"{side}_kin"])
+    return _sharing_enough(met, threshold)
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
