@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tonal.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table of this run and read it back."""
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Write ``df`` as a new Parquet table of this run, with the writer's ``options``, and read it back."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
