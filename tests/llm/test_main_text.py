@@ -30,6 +30,24 @@ def test_article_without_the_rest_of_the_page():
         assert main_text(page).split("\n") == ARTICLE
 
 
+def test_text_around_the_densest_part_belongs_to_the_article():
+    line = "This is a long entry, with commas, and with a stop at its end; it goes on for a while."
+    parts = [
+        "<ul>" + f"<li>{line}</li>" * 30 + "</ul>",
+        "<table>" + f"<tr><td>{line}</td></tr>" * 30 + "</table>",
+        "<blockquote>" + f"<p>{line}</p>" * 30 + "</blockquote>",
+        '<div class="entry-content">' + f"<p>{line}</p>" * 30 + "</div>",
+    ]
+    menu = '<div class="top"><a href="/">Home</a> <a href="/news">All the news</a></div>'
+    for part in parts:
+        inner = f'<h1><a href="/this">Title</a></h1><p>Intro</p>{part}<p>End</p>'
+        expected = ["Title", "Intro", *[line] * 30, "End"]
+        for open_tag, close_tag in (("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post">', "</div>")):
+            assert main_text(f"<body>{menu}{open_tag}{inner}{close_tag}</body>").split("\n") == expected
+    page = f"<body>{menu}<main><h1>Title</h1><article>{parts[0]}</article></main></body>"
+    assert main_text(page).split("\n") == ["Title", *[line] * 30]
+
+
 def test_odd_pages():
     assert main_text("just text &lt; here\n and there") == "just text < here and there"
     assert main_text("<p>1 < 2 and 3 > 2</p>") == "1 < 2 and 3 > 2"

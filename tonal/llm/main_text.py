@@ -4,8 +4,8 @@ Blocks of running text that a site renders alike share the path of tags from the
 Per path, the text length and the punctuation per block are high for an article's paragraphs and low
 for menus, buttons and captions. Both ratios are smoothed over neighbouring blocks in page order,
 multiplied and compared with their spread over the page, which selects the content blocks. The
-element that holds them is the article; its other blocks, such as headings and short paragraphs,
-belong to the text too. Elements that HTML or their class names mark as navigation, adverts, notices,
+article is the marked-up article or main part around them, or else the widest element around them that adds
+no navigation; its other blocks, such as headings and short paragraphs, belong to the text too. Elements that HTML or their class names mark as navigation, adverts, notices,
 forms or reader comments never count.
 """
 
@@ -60,7 +60,7 @@ CLOSES = {
     "option": {"option"},
 }
 PUNCTUATION = re.compile(r"[,.;:!?،。、，；：！？…]")
-#: Share of the selected text that the article's element must hold.
+#: Share of the selected text that an element must hold for the article to be around it.
 ARTICLE_SHARE = 0.85
 
 
@@ -187,6 +187,33 @@ def content_scores(elements: list[Element], blocks: list[Block]) -> np.ndarray:
     return smooth(ratios[:, 1] / ratios[:, 0]) * smooth((ratios[:, 2] + 1) / ratios[:, 0])
 
 
+def whole_article(elements: list[Element], blocks: list[Block], dense: int) -> int:
+    """The element that holds the whole article around its ``dense`` part.
+
+    That is an ``article`` or ``main`` element if there is one. Elements around it, up to ``main``, count as
+    long as what they add is not mostly links; a title may link to its own page.
+    """
+    chars, links = np.zeros((2, len(elements)))
+    for block in blocks:
+        chars[block.element] += len(block.text)
+        links[block.element] += block.link_chars * (elements[block.element].tag != "h1")
+    for element in range(len(elements) - 1, 0, -1):
+        chars[elements[element].parent] += chars[element]
+        links[elements[element].parent] += links[element]
+    outermost, element = {}, dense
+    while element:
+        outermost[elements[element].tag] = element
+        element = elements[element].parent
+    article = outermost.get("article", outermost.get("main", dense))
+    top = outermost.get("main", outermost.get("article", 0))
+    while article > top:
+        around = elements[article].parent
+        if 2 * (links[around] - links[article]) > chars[around] - chars[article]:
+            break
+        article = around
+    return article
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty if the page has no text outside skipped elements."""
     if not page:
@@ -205,7 +232,7 @@ def main_text(page: str | None) -> str:
             held[elements[holder].parent if elements[holder].tag in LEAVES else holder] += len(block.text)
     for element in range(len(elements) - 1, 0, -1):
         held[elements[element].parent] += held[element]
-    article = max(np.flatnonzero(held >= ARTICLE_SHARE * held[0]))
+    article = whole_article(elements, blocks, int(max(np.flatnonzero(held >= ARTICLE_SHARE * held[0]))))
     inside = [False] * len(elements)
     for element in range(article, len(elements)):
         inside[element] = element == article or inside[elements[element].parent]
