@@ -48,6 +48,14 @@ def test_text_around_the_densest_part_belongs_to_the_article():
     assert main_text(page).split("\n") == ["Title", *[line] * 30]
 
 
+def test_only_attributes_that_hide_an_element_hide_it():
+    text, rest = "A shown text, with commas, and a stop.", "<p>Something else, which is shown, too.</p>"
+    for attributes in ('class="page overflow-hidden"', 'id="hidden-gems"', 'title="hidden costs"', "aria-hidden=false", 'data-hidden="x"', 'title="display: none"'):
+        assert text in main_text(f"<div {attributes}><p>{text}</p></div>{rest}")
+    for attributes in ("hidden", 'class="x" hidden=""', 'aria-hidden="true"', "ARIA-HIDDEN=true", 'style="color:red; display : none"', "style=display:none"):
+        assert text not in main_text(f"<div {attributes}><p>{text}</p></div>{rest}")
+
+
 def test_odd_pages():
     assert main_text("just text &lt; here\n and there") == "just text < here and there"
     assert main_text("<p>1 < 2 and 3 > 2</p>") == "1 < 2 and 3 > 2"

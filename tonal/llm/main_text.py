@@ -31,7 +31,8 @@ MARKUP = re.compile(
     re.I | re.S,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"']++))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']++)))?+")
+NOT_SHOWN = re.compile(r"(?<![\w-])display\s*+:\s*+none\b", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -82,6 +83,17 @@ class Block:
     text: str = ""
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether attributes hide their element; words in class names, ids and titles do not."""
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).strip()
+        if name == "hidden" and value.lower() != "false" or name == "aria-hidden" and value.lower() == "true":
+            return True
+        if name == "style" and NOT_SHOWN.search(value):
+            return True
+    return False
+
+
 def _skipped(tag: str, attributes: str, names: list[str], in_article: bool, by_name: bool) -> bool:
     if tag in NOT_ARTICLE or (tag == "header" and not in_article):
         return True
@@ -93,7 +105,7 @@ def _skipped(tag: str, attributes: str, names: list[str], in_article: bool, by_n
             continue
         if not NOT_ARTICLE_NAMES.isdisjoint(words) or (not in_article and not PAGE_HEADER_NAMES.isdisjoint(words)):
             return True
-    return HIDDEN.search(attributes) is not None
+    return _hidden(attributes)
 
 
 def read_blocks(page: str, by_name: bool = True) -> tuple[list[Element], list[Block]]:
