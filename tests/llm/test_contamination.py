@@ -1,6 +1,7 @@
 """Benchmark passages in made-up texts against a search by full edit distance."""
 
 import random
+import re
 
 from tonal.llm.contamination import find_contamination, remove_contaminated
 
@@ -35,7 +36,10 @@ def test_passages_found_as_by_edit_distance(spark):
     for doc_id, text in docs:
         for item_id, passage in items:
             passage = passage.strip().lower()
-            edits = fewest_edits(passage, (text or "").lower()) if len(passage) >= 40 else 99
+            if len(passage) >= 40:
+                edits = fewest_edits(passage, (text or "").lower())
+            else:
+                edits = 0 if re.search(rf"(?<!\w){re.escape(passage)}(?!\w)", (text or "").lower()) else 99
             if edits <= len(passage) * 8 // 100:
                 expected.add((doc_id, item_id, edits))
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "5 AS item_id", "'k' AS _x")
@@ -51,6 +55,17 @@ def test_passages_found_as_by_edit_distance(spark):
     assert sorted(r.doc_id for r in clean.collect()) == sorted({d for d, _ in docs} - {d for d, _, _ in expected})
 
 
+def test_short_passages_are_found_as_whole_words_without_edits(spark):
+    # Questions and texts are made up for this test.
+    items = [(1, "Who wrote Faust?"), (2, "is it"), (3, "谁写了它？"), (4, " "), (5, "été")]
+    texts = ["Q: who wrote\nfaust? Goethe.", "Who wrote Fausts?", "this is item one", "Is it?", "问：谁写了它？答", "", "l'été", "étés", "is", " it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = sorted(tuple(r) for r in find_contamination(docs, benchmark).collect())
+    assert found == [(0, 1, 3, 19, 0), (3, 2, 0, 5, 0), (4, 3, 6, 21, 0), (6, 5, 2, 7, 0)]
+    assert [r.doc_id for r in remove_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 2, 5, 7, 8, 9]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "text"), (1, "text")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -4,6 +4,9 @@ A passage of ``m`` bytes that occurs in a text with at most ``k`` edits still sh
 of its ``q``-byte strings with it, and the pairs of equal strings lie on at most ``k + 1`` neighbouring
 diagonals (text position less passage position). So equal strings are counted in overlapping bands
 of diagonals, and only bands that reach the bound are aligned, within the band.
+
+Short passages would match other phrases after an edit or inside longer words, so they count only as
+exact copies between word boundaries.
 """
 
 from __future__ import annotations
@@ -16,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from .textbytes import BASE, IS_SPACE, TextSlice, text_slices
+from .textbytes import BASE, BYTE_CODES, IS_SPACE, TextSlice, powers, text_slices
 
 #: Length of the strings that are counted.
 Q = 8
 #: Edits allowed, in hundredths of a passage's length.
 EDIT_PERCENT = 8
-#: Shorter passages, in bytes, are common phrases and no evidence.
+#: Shorter passages, in bytes, must occur without edits and as whole words.
 LEAST_BYTES = 40
 #: Bytes of passages that are compared with all texts at a time.
 BLOCK_BYTES = 16 << 20
@@ -33,6 +36,7 @@ _STEP = 1 << 32
 ALIKE = np.arange(256, dtype=np.uint8)
 ALIKE[65:91] += 32
 ALIKE[IS_SPACE] = 32
+IS_ALNUM = np.array([chr(n).isalnum() and n < 128 for n in range(256)])
 
 MATCHES = "array<struct<item_id:{},start:bigint,end:bigint,edits:int>>"
 
@@ -53,7 +57,10 @@ def _short(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Passages with their strings in order: string ``codes[i]`` starts at ``at[i]`` of passage ``of[i]``."""
+    """Passages with their strings in order: string ``codes[i]`` starts at ``at[i]`` of passage ``of[i]``.
+
+    Short passages come last in ``ids`` and ``texts``; ``short`` has their numbers by length and hash.
+    """
 
     ids: list
     texts: list[np.ndarray]
@@ -63,11 +70,16 @@ class Passages:
     of: np.ndarray
     at: np.ndarray
     known: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
     @classmethod
     def of_rows(cls, ids: list, texts: list[str]) -> Passages:
         kept = [(i, ALIKE[np.frombuffer(t.strip().encode(), np.uint8)]) for i, t in zip(ids, texts, strict=True)]
+        brief = [(i, t) for i, t in kept if 0 < len(t) < LEAST_BYTES]
         kept = [(i, t) for i, t in kept if len(t) >= LEAST_BYTES]
+        short: dict[int, dict[int, list[int]]] = {}
+        for n, (_, t) in enumerate(brief, len(kept)):
+            short.setdefault(len(t), {}).setdefault(int((BYTE_CODES[t] * powers(len(t))).sum()), []).append(n)
         sizes = np.array([len(t) for _, t in kept], np.int64)
         edits = sizes * EDIT_PERCENT // 100
         codes = np.concatenate([np.empty(0, np.uint64), *(packed(t) for _, t in kept)])
@@ -77,7 +89,8 @@ class Passages:
         known = np.zeros(1 << BITS, bool)
         known[_short(codes)] = True
         needed = sizes + 1 - Q - edits * Q
-        return cls([i for i, _ in kept], [t for _, t in kept], edits, needed, codes[order], of[order], at[order], known)
+        both = [*kept, *brief]
+        return cls([i for i, _ in both], [t for _, t in both], edits, needed, codes[order], of[order], at[order], known, short)
 
 
 def align(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
@@ -101,10 +114,47 @@ def align(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[i
     return int(costs[best] // _STEP), int(costs[best] % _STEP), int(diagonals[best]) + len(passage)
 
 
+def _in_word(data: np.ndarray, at: int) -> bool:
+    """Whether the characters before and after a place belong to one word; scripts without spaces have no such words."""
+    before = data[max(at - 4, 0) : at].tobytes().decode(errors="ignore")[-1:]
+    after = data[at : at + 4].tobytes().decode(errors="ignore")[:1]
+    return all(c.isalnum() and c < "\u2e80" for c in (before, after))
+
+
+def find_short(text: TextSlice, data: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
+    """Exact copies of short passages as ``(row, passage, start, end)``."""
+    if not passages.short or not len(data):
+        return
+    begins = (data & 0xC0) != 0x80
+    begins[1:] &= ~(IS_ALNUM[data[1:]] & IS_ALNUM[data[:-1]])
+    begins[text.offsets[:-1][text.offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    ends = text.offsets[np.searchsorted(text.offsets, starts, "right")]
+    hashes = np.zeros(len(starts), np.uint64)
+    for size, power in enumerate(powers(max(passages.short)), 1):
+        inside = starts + size <= ends
+        starts, ends, hashes = starts[inside], ends[inside], hashes[inside]
+        hashes += BYTE_CODES[data[starts + size - 1]] * power
+        wanted = passages.short.get(size)
+        if not wanted:
+            continue
+        for hit in np.flatnonzero(np.isin(hashes, np.array(list(wanted), np.uint64))).tolist():
+            row = int(np.searchsorted(text.offsets, starts[hit], "right")) - 1
+            first = int(text.offsets[row])
+            own, start = data[first : int(ends[hit])], int(starts[hit]) - first
+            if _in_word(own, start) or _in_word(own, start + size):
+                continue
+            for n in wanted[int(hashes[hit])]:
+                if np.array_equal(own[start : start + size], passages.texts[n]):
+                    yield row, n, start, start + size
+
+
 def find_passages(text: TextSlice, passages: Passages) -> list[set[tuple[int, int, int, int]]]:
     """For each row, the passages in it as ``(passage, start, end, edits)``."""
     found = [set() for _ in range(len(text))]
     data = ALIKE[text.data]
+    for row, n, start, end in find_short(text, data, passages):
+        found[row].add((n, start, end, 0))
     codes = packed(data)
     if not len(codes) or not len(passages.codes):
         return found
@@ -175,7 +225,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A row per passage of ``benchmark (item_id, text)`` and place, in bytes of the text, where it occurs
     with edits of at most 8% of its length. Upper and lower case and kinds of white space count as
-    equal. Passages under 40 bytes and null texts match nothing. Repeated documents repeat their rows.
+    equal. Passages under 40 bytes must occur without edits and as whole words. Null texts match nothing. Repeated documents repeat their rows.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     parts = [_matched(docs.select("doc_id", "text"), passages, item_type) for passages in _blocks(benchmark)]
