@@ -16,6 +16,7 @@ from . import (
     lm_scoring,
     main_text,
     packing,
+    pieces,
     suffix_dedup,
     token_files,
     toxicity,
@@ -92,3 +93,18 @@ def write_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = No
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage that occurs in a document, exactly or with few edits."""
     return contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encode_and_decode_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Checksums of the piece ids of every document and of the text decoded from them.
+
+    ``model`` is the path of a ``sentencepiece`` file, by default one in the folder ``TOKENIZER_DIR``.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decoded("ids", model), 256).alias("decoded_sha256"),
+    )
