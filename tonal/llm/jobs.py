@@ -16,6 +16,7 @@ from . import (
     lm_scoring,
     main_text,
     packing,
+    phrases,
     pieces,
     suffix_dedup,
     token_files,
@@ -108,3 +109,8 @@ def encode_and_decode_pieces(spark: SparkSession, folder: str, model: str | None
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(pieces.decoded("ids", model), 256).alias("decoded_sha256"),
     )
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most characteristic phrases of each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
