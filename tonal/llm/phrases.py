@@ -50,21 +50,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in text_slices(batch["text"], CHUNK_BYTES):
-            data = PLAIN[part.data]
-            words = find_words(TextSlice(part.first, part.offsets, data), BYTE_CODES)
-            row = np.repeat(np.arange(len(part)), np.diff(words.first))
-            langs = batch["lang"].slice(part.first, len(part)).dictionary_encode()
+            rows, data, found = batch.slice(part.first, len(part)), PLAIN[part.data], []
+            for some in text_slices(rows["text"]):
+                start = part.offsets[some.first]
+                words = find_words(TextSlice(0, some.offsets, data[start : start + len(some.data)]), BYTE_CODES)
+                row = some.first + np.repeat(np.arange(len(some)), np.diff(words.first))
+                found.append((row, words.starts + start, words.ends + start, words.hashes))
+            row, starts, ends, hashes = map(np.concatenate, zip(*found))
+            langs = rows["lang"].dictionary_encode()
             lang = langs.indices.to_numpy()[row]
-            keys = mix(words.hashes + (lang + 1).astype(np.uint64) * BASE)
+            keys = mix(hashes + (lang + 1).astype(np.uint64) * BASE)
             _, one, place, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            piece = np.searchsorted(np.flatnonzero(IS_BREAK[part.data]), words.starts)
+            piece = np.searchsorted(np.flatnonzero(IS_BREAK[part.data]), starts)
             begins = (np.diff(piece, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0)
-            found = pa.StructArray.from_arrays(
-                [langs.dictionary.take(pa.array(lang[one])), _spans(data, words.starts[one], words.ends[one]), pa.array(times, pa.int64())],
+            distinct = pa.StructArray.from_arrays(
+                [langs.dictionary.take(pa.array(lang[one])), _spans(data, starts[one], ends[one]), pa.array(times, pa.int64())],
                 ["lang", "word", "times"],
             )
             tokens = np.where(begins, ~place, place).astype("<i4").tobytes()
-            listed = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found)
+            listed = pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct)
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int64()), pa.array([tokens], pa.binary()), listed], ["chunk", "tokens", "words"])
             chunk += 1
 
