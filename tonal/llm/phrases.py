@@ -22,7 +22,7 @@ from .stored import stored
 from .textbytes import BASE, BYTE_CODES, TextSlice, find_words, mix, text_slices
 
 #: Bytes of text that are counted together, and words counted in each shard.
-CHUNK_BYTES, SHARD_WORDS = 8 << 20, 2_000_000
+CHUNK_BYTES, SHARD_WORDS = 4 << 20, 2_000_000
 LENGTHS = 2, 3
 UNKNOWN_LANGUAGE = "und"
 
