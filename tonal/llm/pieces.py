@@ -5,8 +5,9 @@ fills a table with the last piece of every prefix of a text. There is exactly on
 automaton finds to end there, the one that stays apart from the last piece of the prefix before it.
 The ids are then read off the table from the end. Time is linear in the length of a text.
 
-No piece holds a space mark after another character, so a text falls apart in front of its words, and each
-process remembers the ids of words that it has seen.
+No piece holds a space mark after another character, so a text falls apart in front of its words. If no piece
+holds anything after a letter but letters, it also falls apart behind them. Each process remembers the ids of
+the parts, here called words, that it has seen.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ CUT = re.compile(f"[^{SPACE}](?={SPACE})")
 #: Characters that are cut into words at a time.
 WINDOW = 1 << 20
 #: Words, and pairs of pieces, that a process remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 40
 
@@ -116,6 +117,10 @@ class PieceEncoder(dict):
         self.bytes = [self.library.piece_to_id(f"<0x{n:02X}>") for n in range(256)]
         self.sizes = [len(p.piece) for p in model.pieces]
         joins = Joins({p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL})
+        letters = "".join(p for p in joins.scores if len(p) == 1 and p.isalpha())
+        self.words = WORD
+        if letters and not any(map(re.compile(f"[{letters}][^{letters}]").search, joins.scores)):
+            self.words = re.compile(f"{SPACE}+[^{SPACE}{letters}]*[{letters}]*|[^{SPACE}{letters}]+[{letters}]*|[{letters}]+")
         self.apart = KnownPairs(joins, [p.piece for p in model.pieces])
         self.automaton = ahocorasick.Automaton()
         for n, p in enumerate(model.pieces):
@@ -154,7 +159,7 @@ class PieceEncoder(dict):
         while start < len(text):
             cut = CUT.search(text, start + WINDOW)
             end = cut.end() if cut else len(text)
-            for word in WORD.findall(text, start, end):
+            for word in self.words.findall(text, start, end):
                 ids.extend(self[word])
             start = end
         ids.append(self.end_id)
