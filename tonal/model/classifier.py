@@ -7,12 +7,15 @@ loss, fully distributed. Features are hashed unigrams and bigrams of the cleaned
 
 A fixed tenth of comment ids (a hash of the id) is held out, so every copy of a re-sent comment
 falls on the same side. Models are saved as MLlib pipelines and recorded in a versions table
-(``kind, step, loss, timestamp, path``), from which scorers pick the version to load.
+(``run, kind, step, loss, timestamp, path, holdout``), from which scorers pick the version to load.
+``holdout`` is the rule that told the held-out comments, so that any process can evaluate a version as
+its training did.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,8 +25,11 @@ from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..session import shared_path
+
 NUM_FEATURES = 1 << 16
 HOLDOUT_BUCKETS = 10
+HOLDOUT_RULE = f"pmod(xxhash64(id), {HOLDOUT_BUCKETS}L) = 0"
 EPS = 1e-7
 
 
@@ -113,8 +119,9 @@ def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, ma
         F.avg(cross_entropy(F.lit(mean_label), F.col("sentiment"))).alias("baseline"),
     ).first()
     stamp = int(time.time())
-    path = f"{store.rstrip('/')}/models/model-{stamp}-{int(stats['n'])}"
-    model.write().overwrite().save(path)
+    run = uuid.uuid4().hex
+    path = f"{store.rstrip('/')}/models/{run}"
+    model.write().save(path)
     result = TrainingResult(
         model_path=path,
         train_rows=int(stats["n"]),
@@ -122,21 +129,44 @@ def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, ma
         holdout_loss=float(evaluated["loss"]) if evaluated["loss"] is not None else float("nan"),
         baseline_loss=float(evaluated["baseline"]) if evaluated["baseline"] is not None else float("nan"),
     )
-    record_version(spark, store, "best", result.train_rows, result.holdout_loss, stamp, path)
+    record_version(spark, store, "best", result.train_rows, result.holdout_loss, stamp, path, run, HOLDOUT_RULE)
     data.unpersist()
     return result
 
 
-VERSION_COLUMNS = "kind STRING, step BIGINT, loss DOUBLE, timestamp BIGINT, path STRING"
+VERSION_COLUMNS = "run STRING, kind STRING, step BIGINT, loss DOUBLE, timestamp BIGINT, path STRING, holdout STRING"
 
 
-def record_version(spark: SparkSession, store: str, kind: str, step: int, loss: float | None, stamp: int, path: str) -> None:
-    row = spark.createDataFrame([(kind, int(step), loss, int(stamp), path)], VERSION_COLUMNS)
-    row.write.mode("append").parquet(f"{store.rstrip('/')}/versions")
+def record_version(
+    spark: SparkSession, store: str, kind: str, step: int, loss: float | None, stamp: int, path: str, run: str = "", holdout: str | None = None
+) -> None:
+    row = spark.createDataFrame([(run, kind, int(step), loss, int(stamp), path, holdout)], VERSION_COLUMNS)
+    row.coalesce(1).write.mode("append").parquet(f"{store.rstrip('/')}/versions")
 
 
 def read_versions(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store.rstrip('/')}/versions")
+    """The versions saved in a store, none if nothing was saved there yet."""
+    path, files = shared_path(spark, f"{store.rstrip('/')}/versions")
+    if not files.exists(path):
+        return spark.createDataFrame([], VERSION_COLUMNS)
+    return spark.read.schema(VERSION_COLUMNS).parquet(f"{store.rstrip('/')}/versions")
+
+
+def evaluate(model: PipelineModel, trainable: DataFrame, holdout: str | None) -> DataFrame:
+    """How well the scores match the weak labels, by subreddit and by side of the hold-out rule.
+
+    A version without a rule has no held-out comments. ``loss`` is the mean cross-entropy.
+    """
+    held_out = F.coalesce(F.expr(holdout), F.lit(False)) if holdout else F.lit(False)
+    scored = score(model, trainable.select("subreddit", held_out.alias("held_out"), "cleaned", "sentiment"))
+    labelled, found = F.col("sentiment") >= 0.5, F.col("probability") >= 0.5
+    return scored.groupBy("subreddit", "held_out").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(labelled).alias("labelled_positive"),
+        F.count_if(found).alias("scored_positive"),
+        F.count_if(labelled == found).alias("agreeing"),
+        F.avg(cross_entropy(F.col("probability"), F.col("sentiment"))).alias("loss"),
+    )
 
 
 def load(path: str) -> PipelineModel:

@@ -8,7 +8,7 @@ then the current latest, then the final save; a final save has no loss and is st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Row, functions as F
 
 PREFERENCE = ("best", "latest", "final")
 
@@ -29,9 +29,16 @@ def choose_versions(checkpoints: DataFrame, run: str = "run_id", tiebreak: str =
     )
 
 
-def choose_one(versions: DataFrame) -> str:
-    """The path to load from a versions table of one store (``kind, step, loss, timestamp, path``)."""
-    picked = choose_versions(versions.withColumn("__run", F.lit(0)), run="__run", tiebreak="timestamp").first()
+def choose_one(versions: DataFrame) -> Row:
+    """The version to load from a store's table of versions: that of its last training run.
+
+    The row has all columns of the table.
+    """
+    last = versions.orderBy(F.desc("timestamp"), F.desc("run")).first()
+    if last is None:
+        raise LookupError("no saved model version")
+    of_run = versions.where(F.col("run") == last["run"])
+    picked = choose_versions(of_run, run="run", tiebreak="timestamp").first()
     if picked is None:
         raise LookupError("no usable model version")
-    return picked["path"]
+    return of_run.where((F.col("path") == picked["path"]) & (F.col("kind") == picked["kind"])).orderBy(F.desc("timestamp")).first()

@@ -6,6 +6,8 @@ version). Jobs that score load the chosen version of the store once and apply it
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -14,42 +16,55 @@ from ..model.versions import choose_one, choose_versions
 from ..model.vocab import build_vocab, encode_tokens as encode
 from ..operators.enrich import clean_text
 from ..operators.keywords import explode_keywords as explode, keyword_totals, with_percent
-from ..session import run_folder, spread
+from ..session import run_folder, shared_root, spread
 from ..sources.sinks import TopicSink, read_back, write_table
 from ..sources.tables import read_table
 from .common import processed_log, text_steps
 from .keyword_jobs import scorable, snapshot_value, trainable
 
-_STORES: dict[str, str] = {}
-
 
 def model_store(spark: SparkSession, base: str) -> str:
-    """The store holding a model trained on ``base``; trains one on first use in this process."""
-    store = _STORES.get(base)
-    if store is None:
-        store = run_folder(spark, "model_store")
-        classifier.train_and_save(trainable(processed_log(spark, base)), store)
-        _STORES[base] = store
-    return store
+    """The store of models trained on ``base``: a folder that every process of the cluster finds again."""
+    return f"{shared_root(spark)}/tonal/models/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def has_model(spark: SparkSession, store: str) -> bool:
+    return not classifier.read_versions(spark, store).isEmpty()
 
 
 def load_chosen(spark: SparkSession, store: str) -> PipelineModel:
-    return classifier.load(choose_one(classifier.read_versions(spark, store)))
+    """The saved classifier to score with; fails when the store has none."""
+    return classifier.load(choose_one(classifier.read_versions(spark, store))["path"])
+
 
+def saved_or_trained(spark: SparkSession, base: str) -> PipelineModel:
+    """The classifier saved for ``base``, trained first if there is none."""
+    store = model_store(spark, base)
+    if not has_model(spark, store):
+        train_sentiment_classifier(spark, base)
+    return load_chosen(spark, store)
 
-def train_sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
+
+def train_sentiment_classifier(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Fit on the soft labels of trainable comments, hold out a tenth of ids, save, record."""
-    store = run_folder(spark, "model_store")
-    result = classifier.train_and_save(trainable(processed_log(spark, base)), store)
-    _STORES[base] = store
+    result = classifier.train_and_save(trainable(processed_log(spark, base)), store or model_store(spark, base))
     return spark.createDataFrame(
         [(result.model_path, result.train_rows, result.holdout_rows, result.holdout_loss, result.baseline_loss)],
         "model_path STRING, train_rows BIGINT, holdout_rows BIGINT, holdout_loss DOUBLE, baseline_loss DOUBLE",
     )
 
 
+def evaluate_saved_classifier(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """A saved classifier against the weak labels, by subreddit, on held-out and on training comments.
+
+    Loads the version that scorers would use, with the hold-out rule of its training; never trains.
+    """
+    version = choose_one(classifier.read_versions(spark, store or model_store(spark, base)))
+    return classifier.evaluate(classifier.load(version["path"]), trainable(processed_log(spark, base)), version["holdout"])
+
+
 def scored_comments(spark: SparkSession, base: str) -> DataFrame:
-    model = load_chosen(spark, model_store(spark, base))
+    model = saved_or_trained(spark, base)
     rows = scorable(processed_log(spark, base))
     return classifier.score(model, rows)
 
@@ -61,13 +76,13 @@ def score_comments(spark: SparkSession, base: str) -> DataFrame:
 
 def label_texts(spark: SparkSession, base: str) -> DataFrame:
     """Positive above 0.5, else Negative; confidence is max(p, 1 - p); empty cleaned text gives NULLs."""
-    model = load_chosen(spark, model_store(spark, base))
+    model = saved_or_trained(spark, base)
     steps = text_steps(spark, base, lexicon=False, tags=False)
     log = spread(read_table(spark, base, "prediction_log").select("prediction_id", "text"))
     cleaned = clean_text(log, steps, "text", "cleaned")
-    scored = classifier.score(model, cleaned.where(F.length("cleaned") > 0), "p")
-    joined = cleaned.select("prediction_id").join(scored.select("prediction_id", "p"), "prediction_id", "left")
-    return joined.select(
+    scored = classifier.score(model, cleaned.withColumn("cleaned", F.coalesce("cleaned", F.lit(""))), "p")
+    scored = scored.withColumn("p", F.when(F.length("cleaned") > 0, F.col("p")))
+    return scored.select(
         "prediction_id",
         F.col("p").alias("sentiment"),
         F.when(F.col("p").isNotNull(), F.when(F.col("p") > 0.5, "Positive").otherwise("Negative")).alias("label"),

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import run_folder
 from ..sources.tables import read_table_stream
 from ..sources.topics import PROCESSED_COLUMNS
-from ..streaming import queries as q
+from ..streaming import queries as q, serving
 from ..streaming.sinks import read_batches, run_with_restarts
+from ..streaming.topics import FolderTopic
 from .common import text_steps
-from .model_jobs import load_chosen, model_store
+from .model_jobs import load_chosen, model_store, saved_or_trained
 from ..model.classifier import read_versions
 from ..model.online import OnlineTrainer, load_weights, score_online
 from ..model.versions import choose_one
@@ -47,7 +48,7 @@ def stream_latest_snapshots(spark: SparkSession, base: str, max_files_per_trigge
 def stream_keyword_totals(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = run_folder(spark, "stream_keyword_totals")
     q.use_rocksdb_state(spark)
-    model = load_chosen(spark, model_store(spark, base))
+    model = saved_or_trained(spark, base)
     source = read_table_stream(spark, base, "processed_messages", max_files_per_trigger)
     run_with_restarts(
         lambda: q.keyword_totals_stream(source, model, f"{folder}/snapshots", f"{folder}/checkpoint", topic=f"{folder}/snapshot_topic")
@@ -55,6 +56,21 @@ def stream_keyword_totals(spark: SparkSession, base: str, max_files_per_trigger:
     return q.current_totals(spark, f"{folder}/snapshots")
 
 
+def stream_comments_to_serving_view(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole live system over the raw topic, with a classifier that was saved before.
+
+    Each of the three jobs drains its topic here; on a cluster they run side by side.
+    """
+    folder = run_folder(spark, "stream_comments_to_serving_view")
+    model, steps = load_chosen(spark, model_store(spark, base)), text_steps(spark, base)
+    raw = read_table_stream(spark, base, "raw_messages", max_files_per_trigger)
+    processed, snapshots = FolderTopic(f"{folder}/processed"), FolderTopic(f"{folder}/snapshots")
+    run_with_restarts(lambda: serving.enrich_to_topic(raw, steps, processed, f"{folder}/enrich"))
+    run_with_restarts(lambda: serving.count_to_topic(processed.stream(spark), model, snapshots, f"{folder}/count"))
+    run_with_restarts(lambda: serving.serve_snapshots(snapshots.stream(spark), f"{folder}/view", f"{folder}/serve"))
+    return serving.served_keywords(spark, f"{folder}/view")
+
+
 def stream_ingest_archive_files(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     folder = run_folder(spark, "stream_ingest_archive_files")
     source = read_table_stream(spark, base, "comment_archive", max_files_per_trigger)
@@ -95,6 +111,6 @@ def score_with_online_model(spark: SparkSession, base: str) -> DataFrame:
     """Score every scorable comment with the online trainer's chosen version (best, else latest,
     else final), loaded once."""
     store = _online_store(spark, base)
-    weights = load_weights(spark, choose_one(read_versions(spark, store)))
+    weights = load_weights(spark, choose_one(read_versions(spark, store))["path"])
     rows = scorable(processed_log(spark, base))
     return score_online(rows, weights).select("partition", "offset", "id", "probability")

@@ -38,6 +38,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tonal/{job}/{uuid.uuid4().hex}"
 
 
+def shared_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that holds it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy row-local work enough tasks.
 

@@ -7,12 +7,12 @@ and stop (``availableNow``), which is also how a scheduled job drains a topic.
 
 * ``enrich_stream``: stateless; raw comments -> processed rows and processed-topic messages.
 * ``upsert_stream``: stateless; processed log -> keyed-table log (the view keeps the newest).
-* ``latest_snapshot_stream``: stateful; the last snapshot per canonical keyword, update mode.
+* ``latest_snapshot_stream``: stateless; merges the last snapshot per canonical keyword into a keyed table.
 * ``keyword_totals_stream``: stateful; unbounded per-keyword counters of scored mentions.
 * ``archive_ingest_stream``: stateless; archive lines -> typed comments and a quarantine.
 
-Counters and the serving view live in the state store and are checkpointed with source progress,
-so a restart continues from the last committed batch instead of from zero.
+Counters live in the state store and are checkpointed with source progress, so a restart continues from
+the last committed batch instead of from zero.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ..functions.percent import percent_positive
 from ..functions.text import TextSteps, apply_step, canonical_keyword
 from ..model import classifier
 from ..operators.enrich import enrich_comments
-from ..operators.keyed import latest_by_key
+from ..operators.keyed import KeyedTable, latest_by_key
 from ..operators.keywords import explode_keywords
 from ..sources.archive import malformed_lines, parse_lines, typed_comments
 from ..sources.topics import PROCESSED_COLUMNS, PROCESSED_COMMENT_SCHEMA, decode_processed_comments, decode_raw_comments, decode_snapshot_fields
@@ -36,7 +36,7 @@ from .sinks import batch_folder, batch_ids, read_batches, write_batch
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, mode: str = "append"):
+def writer(df: DataFrame, name: str, checkpoint: str, trigger: dict | None, mode: str = "append"):
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     return w.trigger(**(trigger or {"availableNow": True}))
 
@@ -76,7 +76,7 @@ def enrich_stream(
         written = spark.read.parquet(batch_folder(table, batch_id))
         write_batch(processed_topic_messages(written), topic, batch_id)
 
-    return _writer(raw_messages, "enrich_stream", checkpoint, trigger).foreachBatch(each).start()
+    return writer(raw_messages, "enrich_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
 # -- keyed processed table -------------------------------------------------------------------------
@@ -99,7 +99,7 @@ def upsert_stream(
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             write_batch(_keyed_rows(spark, log, upto=batch_id), f"{log}/compacted", batch_id)
 
-    return _writer(rows, "upsert_stream", checkpoint, trigger).foreachBatch(each).start()
+    return writer(rows, "upsert_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
 def _keyed_rows(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
@@ -123,44 +123,35 @@ def keyed_table_view(spark: SparkSession, log: str) -> DataFrame:
 # -- serving view ------------------------------------------------------------------------------------
 
 
+def snapshot_table(spark: SparkSession, serving: str) -> KeyedTable:
+    return KeyedTable(spark, f"{serving}/table", key=["canonical"], order=["timestamp", "partition", "offset"])
+
+
 def latest_snapshot_stream(snapshot_messages: DataFrame, serving: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the last snapshot per canonical keyword current.
+    """Keep the last snapshot per canonical keyword current in a keyed table, updated by each trigger.
 
-    One streaming aggregation does both jobs: kept messages group by canonical keyword and keep
-    the last to arrive; skipped messages group under a NULL key whose count is the running number
-    of skipped messages. Each trigger writes the changed keys (update mode) to ``serving``.
+    Skipped messages are set aside by micro-batch. The query itself holds no state.
     """
     spark = snapshot_messages.sparkSession
     register_helpers(spark)
     decoded = apply_step(decode_snapshot_fields(snapshot_messages), "keyword", canonical_keyword, "canonical")
-    grouped = decoded.groupBy(F.when(F.col("kept"), F.col("canonical")).alias("canonical")).agg(
-        F.max_by(F.struct("positive", "total", "ts"), F.struct("timestamp", "partition", "offset")).alias("s"),
-        F.max(F.struct("timestamp", "partition", "offset")).alias("arrival"),
-        F.count(F.lit(1)).alias("messages"),
-    )
+    table = snapshot_table(spark, serving)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.select(
-                "canonical", "s.positive", "s.total", "s.ts", "arrival", "messages", F.lit(batch_id).alias("batch_id")
-            ),
-            serving,
-            batch_id,
-        )
+        batch = batch.persist()
+        table.merge(batch.where("kept").select("canonical", "positive", "total", "ts", "timestamp", "partition", "offset"))
+        write_batch(batch.where(~F.col("kept")).select("timestamp", "partition", "offset"), f"{serving}/skipped", batch_id)
+        batch.unpersist()
 
-    return _writer(grouped, "latest_snapshot_stream", checkpoint, trigger, mode="update").foreachBatch(each).start()
+    return writer(decoded, "latest_snapshot_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
 def serving_view(spark: SparkSession, serving: str) -> DataFrame:
-    rows = read_batches(spark, serving).where(F.col("canonical").isNotNull())
-    last = F.max_by(F.struct("positive", "total", "ts"), F.col("arrival"))
-    return rows.groupBy("canonical").agg(last.alias("s")).select("canonical", "s.positive", "s.total", "s.ts")
+    return snapshot_table(spark, serving).read().select("canonical", "positive", "total", "ts")
 
 
 def skipped_snapshot_messages(spark: SparkSession, serving: str) -> int:
-    rows = read_batches(spark, serving).where(F.col("canonical").isNull())
-    got = rows.agg(F.max("messages")).first()[0]
-    return int(got or 0)
+    return read_batches(spark, f"{serving}/skipped").count()
 
 
 # -- keyword counters ------------------------------------------------------------------------------
@@ -178,7 +169,7 @@ def keyword_totals_stream(
     """Score each scorable message, explode its mentions and keep all-time counters per keyword.
 
     Each trigger emits the absolute counts of every keyword it changed, stamped with processing
-    time, as snapshot rows (``batch_id`` orders them). Late messages count like any other: all-time
+    time, and merges them into a keyed table (``batch_id`` orders them). Late messages count like any other: all-time
     totals have no time window.
     """
     processed = decode_processed_comments(processed_messages).where(F.length("cleaned") > 0)
@@ -188,6 +179,8 @@ def keyword_totals_stream(
         F.count_if(F.col("probability") >= 0.5).cast("bigint").alias("positive"), F.count(F.lit(1)).alias("total")
     )
 
+    table = totals_table(processed_messages.sparkSession, snapshots)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         stamp = clock if clock is not None else F.unix_timestamp()
         out = batch.select(
@@ -198,19 +191,22 @@ def keyword_totals_stream(
             stamp.alias("timestamp"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        write_batch(out, snapshots, batch_id)
+        out = out.persist()
+        table.merge(out)
         if topic is not None:
-            written = batch.sparkSession.read.parquet(batch_folder(snapshots, batch_id))
-            write_batch(snapshot_topic_messages(written), topic, batch_id)
+            write_batch(snapshot_topic_messages(out), topic, batch_id)
+        out.unpersist()
+
+    return writer(counts, "keyword_totals_stream", checkpoint, trigger, mode="update").foreachBatch(each).start()
+
 
-    return _writer(counts, "keyword_totals_stream", checkpoint, trigger, mode="update").foreachBatch(each).start()
+def totals_table(spark: SparkSession, snapshots: str) -> KeyedTable:
+    return KeyedTable(spark, snapshots, key=["keyword"], order=["batch_id"])
 
 
 def current_totals(spark: SparkSession, snapshots: str) -> DataFrame:
     """The latest emitted counts per keyword."""
-    rows = read_batches(spark, snapshots)
-    last = F.max_by(F.struct("positive", "total", "percent_positive"), F.col("batch_id"))
-    return rows.groupBy("keyword").agg(last.alias("s")).select("keyword", "s.positive", "s.total", "s.percent_positive")
+    return totals_table(spark, snapshots).read().select("keyword", "positive", "total", "percent_positive")
 
 
 def snapshot_topic_messages(snapshot_rows: DataFrame) -> DataFrame:
@@ -230,7 +226,7 @@ def archive_ingest_stream(lines: DataFrame, target: str, checkpoint: str, trigge
         write_batch(typed_comments(parsed), f"{target}/comments", batch_id)
         write_batch(malformed_lines(parsed), f"{target}/quarantine", batch_id)
 
-    return _writer(lines.select("line_no", "line"), "archive_ingest_stream", checkpoint, trigger).foreachBatch(each).start()
+    return writer(lines.select("line_no", "line"), "archive_ingest_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
 # -- online training ---------------------------------------------------------------------------------
@@ -240,7 +236,7 @@ def train_stream(processed_messages: DataFrame, trainer, checkpoint: str, trigge
     """Feed each micro-batch of the processed log to an ``OnlineTrainer`` (one Adam step per
     ``rows_per_step`` rows); the trainer skips batch ids it has already applied."""
     decoded = decode_processed_comments(processed_messages)
-    return _writer(decoded, "train_stream", checkpoint, trigger).foreachBatch(trainer.train_batch).start()
+    return writer(decoded, "train_stream", checkpoint, trigger).foreachBatch(trainer.train_batch).start()
 
 
 def stop_when_idle(query: StreamingQuery, idle_seconds: float, poll_seconds: float = 1.0, sleep=None) -> None:
