@@ -2,7 +2,7 @@
 
 A processed comment's ``nouns`` string yields one mention per occurrence. Counting is a plain
 ``groupBy`` with partial aggregation, so a hot keyword is pre-counted map-side and never lands
-on one task whole. Running totals use a two-level prefix sum (see ``running_totals``).
+on one task whole. Running totals use a two-level prefix sum (see ``running_sums``).
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ def explode_keywords(processed: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def distinct_keywords(nouns: str = "nouns") -> Column:
+    """The keywords of a comment as a sorted array, each once and without the empty one."""
+    pieces = F.filter(F.split(nouns, ",", -1), lambda piece: piece != "")
+    trimmed = F.transform(pieces, lambda piece: F.lower(F.regexp_replace(piece, _EDGE_WS, "")))
+    return F.array_sort(F.array_distinct(F.filter(trimmed, lambda keyword: keyword != "")))
+
+
 def keyword_totals(mentions: DataFrame, positive: Column, key: str = "keyword") -> DataFrame:
     """``key, positive, total`` over all mentions; ``positive`` says whether a mention counts as positive."""
     return mentions.groupBy(key).agg(
@@ -46,30 +53,28 @@ def with_percent(totals: DataFrame) -> DataFrame:
     )
 
 
-def running_totals(mentions: DataFrame, positive: Column, order: list[str], key: str = "keyword") -> DataFrame:
-    """Cumulative ``positive`` and ``total`` of each keyword after every mention, in ``order``.
+def running_sums(rows: DataFrame, values: list[str], order: list[str], key: str = "keyword") -> DataFrame:
+    """``rows`` with each of the columns ``values`` summed up to the row, per ``key`` and in ``order``.
 
-    A single window per keyword would put a hot keyword on one task. Instead mentions are dealt over
-    tasks by ranges of keyword and ``order``, which splits a hot keyword like any other rows, even
-    within one moment. They are counted within each range, and each range adds the keyword's totals
-    in earlier ranges; of those there is one row per keyword and range.
+    A single window per key would put a hot key on one task. Instead rows are dealt over tasks by ranges
+    of key and ``order``, which splits a hot key like any other rows, even within one moment. They are
+    summed within each range, and each range adds the key's sums of earlier ranges; of those there is one
+    row per key and range.
     """
-    spark = mentions.sparkSession
+    spark = rows.sparkSession
     shared_root(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    flagged = mentions.withColumn("__pos", F.when(positive, 1).otherwise(0))
-    ranged = flagged.repartitionByRange(ranges, key, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
-    totals = ranged.groupBy(key, "__range").agg(F.sum("__pos").alias("__p"), F.count(F.lit(1)).alias("__t"))
+    ranged = rows.repartitionByRange(ranges, key, *order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy(key, "__range").agg(*(F.sum(v).alias(v) for v in values))
     earlier = Window.partitionBy(key).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        key,
-        "__range",
-        F.coalesce(F.sum("__p").over(earlier), F.lit(0)).alias("__op"),
-        F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__ot"),
-    )
+    before = totals.select(key, "__range", *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__before_{v}") for v in values))
     so_far = Window.partitionBy(key, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = ranged.withColumn("__lp", F.sum("__pos").over(so_far)).withColumn("__lt", F.count(F.lit(1)).over(so_far))
-    joined = counted.join(offsets, [key, "__range"])
-    return joined.withColumn("positive", (F.col("__lp") + F.col("__op")).cast("bigint")).withColumn(
-        "total", (F.col("__lt") + F.col("__ot")).cast("bigint")
-    ).drop("__range", "__pos", "__lp", "__lt", "__op", "__ot")
+    summed = ranged.withColumns({v: F.sum(v).over(so_far) for v in values}).join(before, [key, "__range"])
+    whole = {v: (F.col(v) + F.col(f"__before_{v}")).cast("bigint") for v in values}
+    return summed.withColumns(whole).drop("__range", *(f"__before_{v}" for v in values))
+
+
+def running_totals(mentions: DataFrame, positive: Column, order: list[str], key: str = "keyword") -> DataFrame:
+    """Cumulative ``positive`` and ``total`` of each keyword after every mention, in ``order``."""
+    counted = mentions.withColumn("positive", F.when(positive, 1).otherwise(0)).withColumn("total", F.lit(1))
+    return running_sums(counted, ["positive", "total"], order, key)

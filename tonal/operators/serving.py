@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ..functions.percent import percent_positive
 from ..session import shared_root
 from ..sources.topics import message_seconds
+from .keywords import running_sums
 
 DEFAULT_MINUTES = 60
 MAX_MINUTES = 1440
@@ -140,6 +141,38 @@ def lookup(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600)
     )
 
 
+def mentions_in_window(requests: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Answer valid requests from the mentions of their last ``minutes`` alone.
+
+    ``mentions`` has ``canonical, micros, positive, total``: counts at a moment in epoch microseconds. The answer is the
+    counts up to ``as_of`` less those before the window. Both are running sums over one sorted list of mentions and
+    moments asked for, which is dealt over tasks by ranges, so hot keywords and popular requests are split.
+    """
+    asked = valid_requests(requests).withColumn("upto", F.round(F.col("as_of") * 1_000_000).cast("bigint"))
+    ends = F.array(
+        F.struct(F.col("upto").alias("micros"), F.lit(1).alias("side")),
+        F.struct((F.col("upto") - effective_minutes().cast("bigint") * 60_000_000).alias("micros"), F.lit(-1).alias("side")),
+    )
+    probes = asked.select("canonical", "request_id", "keyword", F.explode(ends).alias("end")).select(
+        "canonical", "request_id", "keyword", "end.micros", "end.side", *(F.lit(0).cast("bigint").alias(c) for c in ("positive", "total"))
+    )
+    # At one moment the start of a window comes before the mentions, and its end after them.
+    counted = mentions.select("canonical", "micros", F.lit(0).alias("side"), "positive", "total")
+    wanted = counted.join(asked.select("canonical").distinct(), "canonical", "left_semi")
+    summed = running_sums(probes.unionByName(wanted, allowMissingColumns=True), ["positive", "total"], ["micros", "side", "request_id"], "canonical")
+    answers = summed.where("side <> 0").groupBy("request_id", "keyword").agg(
+        *(F.sum(F.col(c) * F.col("side")).alias(c) for c in ("positive", "total"))
+    )
+    return answers.select(
+        "request_id",
+        "keyword",
+        "positive",
+        (F.col("total") - F.col("positive")).alias("negative"),
+        percent_positive("positive", "total").alias("percent_positive"),
+        F.col("total").alias("num_samples_total"),
+    )
+
+
 def compare(answers: DataFrame) -> DataFrame:
     """Side-by-side rows per dashboard session, in request order; a NULL percentage shows as 0.0."""
     return answers.select(

@@ -1,16 +1,28 @@
-"""Keyword reports beyond the all-time totals: by community, by event-time hour, and the top list.
+"""Keyword reports beyond the all-time totals.
 
-All count mentions of the processed log (a re-sent id counts again) with the weak label standing
-in for a model score, positive at 0.5 or above, exactly like ``keyword_totals``.
+By community, by event-time hour, and the top list: these count mentions of the processed log (a re-sent id
+counts again). Keywords mentioned together and turns of opinion count each comment once, in its last version.
+The weak label stands in for a model score, positive at 0.5 or above, as in ``keyword_totals``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..operators.keywords import with_percent
+from ..operators.keywords import distinct_keywords, with_percent
+from ..operators.opinions import mentioned_together, sentiment_shifts
+from ..session import run_folder
+from ..sources.sinks import read_back, write_table
 from .common import processed_log
-from .keyword_jobs import DECODED_PROCESSED_MESSAGES_SQL, MENTIONS_SQL, _percent_sql, counted_mentions
+from .keyword_jobs import (
+    _KEYED_VIEW_SQL,
+    DECODED_PROCESSED_MESSAGES_SQL,
+    MENTIONS_SQL,
+    _mentions_sql,
+    _percent_sql,
+    counted_mentions,
+    keyed_view,
+)
 
 
 def keyword_share_by_subreddit(spark: SparkSession, base: str) -> DataFrame:
@@ -49,6 +61,26 @@ def top_keywords(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "keyword", "positive", "total", "percent_positive")
 
 
+def comments_with_keywords(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """``keywords, is_positive`` and ``columns`` of every comment in its last version, written once for several readers."""
+    view = keyed_view(processed_log(spark, base)).where((F.length("cleaned") > 0) & F.col("nouns").isNotNull() & F.col("sentiment").isNotNull())
+    folder = run_folder(spark, "comments_with_keywords")
+    write_table(view.select(distinct_keywords().alias("keywords"), (F.col("sentiment") >= 0.5).alias("is_positive"), *columns), folder)
+    return read_back(spark, folder)
+
+
+def keywords_mentioned_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of keywords that share comments, how positive those are, and how far the number exceeds chance."""
+    return mentioned_together(comments_with_keywords(spark, base))
+
+
+def keyword_sentiment_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """For each keyword and UTC day, whether opinion differs from all earlier days, and how surely."""
+    comments = comments_with_keywords(spark, base, "created_utc").where(F.col("created_utc").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("created_utc") / 86400).cast("int"))
+    return sentiment_shifts(comments.withColumn("day", day))
+
+
 # DuckDB reference SQL over the same tables, one view per table name.
 KEYWORD_SHARE_BY_SUBREDDIT_SQL = f"""
 SELECT subreddit, keyword, positive, total, {_percent_sql('positive', 'total')} AS percent_positive FROM (
@@ -78,3 +110,38 @@ FROM (
 )
 ORDER BY total DESC, keyword ASC LIMIT 20
 """
+
+# One row per comment, in its last version, and distinct keyword.
+_COMMENT_KEYWORDS_SQL = f"""
+SELECT m."partition", m."offset", m.keyword, any_value(m.sentiment) >= 0.5 AS is_positive, any_value(p.created_utc) AS created_utc
+FROM ({_mentions_sql(_KEYED_VIEW_SQL)}) m
+JOIN (SELECT "partition", "offset", created_utc FROM ({DECODED_PROCESSED_MESSAGES_SQL})) p USING ("partition", "offset")
+WHERE m.sentiment IS NOT NULL AND m.keyword <> '' GROUP BY 1, 2, 3
+"""
+
+KEYWORDS_MENTIONED_TOGETHER_SQL = f"""
+WITH k AS MATERIALIZED ({_COMMENT_KEYWORDS_SQL}), n AS (SELECT keyword, count(*) AS n FROM k GROUP BY keyword),
+pairs AS (
+    SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS comments, CAST(count_if(a.is_positive) AS BIGINT) AS positive
+    FROM k a JOIN k b ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.keyword < b.keyword GROUP BY 1, 2
+)
+SELECT keyword_a, keyword_b, comments, positive, {_percent_sql('positive', 'comments')} AS percent_positive,
+    comments::DOUBLE * (SELECT count(DISTINCT ("partition", "offset")) FROM k) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN n a ON a.keyword = keyword_a JOIN n b ON b.keyword = keyword_b
+"""
+
+KEYWORD_SENTIMENT_SHIFTS_SQL = f"""
+WITH daily AS (
+    SELECT keyword, DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS day,
+        CAST(count_if(is_positive) AS BIGINT) AS positive, count(*) AS total
+    FROM ({_COMMENT_KEYWORDS_SQL}) WHERE created_utc IS NOT NULL GROUP BY 1, 2
+), sums AS (
+    SELECT *, CAST(coalesce(sum(positive) OVER w, 0) AS BIGINT) AS earlier_positive, CAST(coalesce(sum(total) OVER w, 0) AS BIGINT) AS earlier_total,
+        (positive + earlier_positive) / (total + earlier_total) AS q
+    FROM daily WINDOW w AS (PARTITION BY keyword ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT keyword, day, positive, total, earlier_positive, earlier_total,
+    CASE WHEN earlier_total = 0 OR q IN (0, 1) THEN NULL WHEN positive * earlier_total = earlier_positive * total THEN 0
+         ELSE (positive / total - earlier_positive / earlier_total) / sqrt(q * (1 - q) * (1 / total + 1 / earlier_total)) END AS z_score
+FROM sums
+"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.helpers import register_helpers
 from ..functions.text import apply_step, canonical_keyword as canonical_sql
-from ..operators.serving import compare, latest_per_canonical, lookup, rejected_requests
+from ..operators.serving import compare, latest_per_canonical, lookup, mentions_in_window, rejected_requests
 from ..session import run_folder
 from ..sources.sinks import read_back, write_table
 from ..sources.tables import read_table
 from ..sources.topics import decode_snapshot_fields
-from .common import messages
+from .common import messages, processed_log
+from .keyword_jobs import counted_mentions
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,15 @@ def compare_keywords(spark: SparkSession, base: str) -> DataFrame:
     return compare(answers(spark, base))
 
 
+def keyword_sentiment_in_window(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid request answered from the mentions of its last minutes, by message time."""
+    mentions = counted_mentions(processed_log(spark, base), keep=["timestamp"])
+    moments = mentions.groupBy("keyword", F.unix_micros("timestamp").alias("micros")).agg(
+        F.count_if("is_positive").alias("positive"), F.count(F.lit(1)).alias("total")
+    )
+    return mentions_in_window(requests_with_canonical(spark, base), with_canonical(moments))
+
+
 def reject_invalid_requests(spark: SparkSession, base: str) -> DataFrame:
     return rejected_requests(read_table(spark, base, "lookup_requests"))
 
