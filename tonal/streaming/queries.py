@@ -29,6 +29,7 @@ from ..operators.enrich import enrich_comments
 from ..operators.keyed import KeyedTable, latest_by_key
 from ..operators.keywords import explode_keywords
 from ..sources.archive import malformed_lines, parse_lines, typed_comments
+from ..sources.dumps import dump_lines, ingest_dump
 from ..sources.topics import PROCESSED_COLUMNS, PROCESSED_COMMENT_SCHEMA, decode_processed_comments, decode_raw_comments, decode_snapshot_fields
 from ..session import spread
 from .sinks import batch_folder, batch_ids, read_batches, write_batch
@@ -229,6 +230,12 @@ def archive_ingest_stream(lines: DataFrame, target: str, checkpoint: str, trigge
     return writer(lines.select("line_no", "line"), "archive_ingest_stream", checkpoint, trigger).foreachBatch(each).start()
 
 
+def dump_ingest_stream(spark: SparkSession, dump: str, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Ingest the text files of a dump as they land in its folder, like the batch job does."""
+    lines = dump_lines(spark.readStream, dump)
+    return writer(lines, "dump_ingest_stream", checkpoint, trigger).foreachBatch(lambda batch, n: ingest_dump(batch, target, n)).start()
+
+
 # -- online training ---------------------------------------------------------------------------------
 
 
