@@ -24,7 +24,7 @@ def test_toxicity_of_unseen_texts(spark):
             labels.append((doc_id, int(toxic)))
         else:
             labels.append((None, 1) if toxic else (doc_id, None))
-    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'a' AS toxicity")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'a' AS toxicity", "1 AS _text")
     known = spark.createDataFrame([row for row in labels if row[0] is None or row[0] < 2000], "doc_id long, toxic int")
     scored = {r.doc_id: r.toxicity for r in score_toxicity(frame, train_from_labels(frame, known)).collect()}
     unseen = [(scored[i] >= 0.5) == any(w in t for w in ("zorkig", "blemfax", "quuxed")) for i, t in docs if i >= 2000]

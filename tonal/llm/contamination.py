@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from .stored import unused_name
 from .textbytes import BASE, BYTE_CODES, IS_SPACE, TextSlice, powers, text_slices
 
 #: Length of the strings that are counted.
@@ -201,22 +202,22 @@ def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
 
 
 def _matched(docs: DataFrame, passages: Passages, item_type: str) -> DataFrame:
-    """``docs`` with the column ``_matches``."""
+    """``docs`` with their matches as an additional, last column."""
     shared = docs.sparkSession.sparkContext.broadcast(passages)
-    kept = docs.columns
-    rows = docs.select("*", F.col("text").cast("string").alias("_text"))
-    schema = docs.withColumn("_matches", F.lit(None).cast(MATCHES.format(item_type))).schema
+    added = unused_name(docs)
+    rows = docs.select("*", F.col("text").cast("string").alias(added))
+    schema = docs.withColumn(added, F.lit(None).cast(MATCHES.format(item_type))).schema
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             matches = []
-            for text in text_slices(batch["_text"]):
+            for text in text_slices(batch.columns[-1]):
                 for found in find_passages(text, known):
                     matches.append([{"item_id": known.ids[n], "start": a, "end": b, "edits": e} for n, a, b, e in sorted(found)])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(matches, arrow_type)], [*kept, "_matches"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(matches, arrow_type)], batch.schema.names)
 
-    arrow_type = to_arrow_type(schema["_matches"].dataType)
+    arrow_type = to_arrow_type(schema[added].dataType)
     return rows.mapInArrow(match, schema)
 
 
@@ -232,12 +233,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
-    return found.select("doc_id", F.inline("_matches"))
+    return found.select("doc_id", F.inline(found.columns[-1]))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, with all their columns."""
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     for passages in _blocks(benchmark):
-        docs = _matched(docs, passages, item_type).where("size(_matches) = 0").drop("_matches")
+        matched = _matched(docs, passages, item_type)
+        docs = matched.where(F.size(matched.columns[-1]) == 0).drop(matched.columns[-1])
     return docs

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .grams import bounded_sample, gram_buckets
+from .stored import discard, stored, unused_name
 from .textbytes import TextSlice, text_slices
 
 #: Texts of each kind that the classifier is fitted on, at most about this many.
@@ -48,29 +49,56 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums + self.bias, -50, 50)))
 
 
-def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct_grams(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For slices of a batch: their first row, and the row and hash of each distinct n-gram in it."""
+    for text in text_slices(batch["text"]):
+        positions, buckets = gram_buckets(text, GRAM, BITS)
+        rows = np.searchsorted(text.offsets, positions, "right") - 1
+        pairs = np.unique(rows << BITS | buckets)
+        yield text.first, pairs >> BITS, pairs & ((1 << BITS) - 1)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text in text_slices(batch.column(0)):
-            positions, buckets = gram_buckets(text, GRAM, BITS)
-            cuts = np.searchsorted(positions, text.offsets)
-            rows = [np.unique(buckets[a:b]).astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["grams"])
+        known = batch["known"].to_numpy(zero_copy_only=False)
+        for first, rows, grams in _distinct_grams(batch):
+            found, place = np.unique(grams, return_inverse=True)
+            toxic = np.bincount(place, known[first + rows], len(found)).astype(np.int64)
+            other = np.bincount(place, minlength=len(found)) - toxic
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(toxic), pa.array(other)], ["gram", "toxic", "other"])
+
+
+def choose_features(texts: DataFrame, toxic: int, unlabelled: int) -> np.ndarray:
+    """The hashed n-grams whose share among toxic texts is least likely to be chance, most telling first.
+
+    They are counted and ranked in Spark; only those chosen reach the driver.
+    """
+    counts = texts.mapInArrow(_count_grams, "gram long, toxic long, other long").groupBy("gram").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
+    share = F.least(F.col("t") / max(toxic, 1), F.lit(1 - 1e-9))
+    usual = F.least((F.col("o") + 0.5) / (unlabelled + 1), F.lit(1 - 1e-9))
+    surprise = toxic * (F.col("share") * F.ln(F.col("share") / F.col("usual")) + (1 - F.col("share")) * F.ln((1 - F.col("share")) / (1 - F.col("usual"))))
+    telling = counts.where("t > 0").select("gram", share.alias("share"), usual.alias("usual")).where("share > usual")
+    telling = telling.select("gram", surprise.alias("surprise")).where(F.col("surprise") > LEAST_SURPRISE)
+    return np.array([r.gram for r in telling.orderBy(F.desc("surprise"), "gram").limit(FEATURES).collect()], np.int64)
 
 
-def _collect_grams(texts: DataFrame) -> list[np.ndarray]:
-    rows = texts.select(F.col("text").cast("string")).mapInArrow(_distinct_grams, "grams binary").toArrow()["grams"]
-    return [np.frombuffer(row.as_buffer(), np.int32) for row in rows]
+def feature_rows(texts: DataFrame, slots: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``width`` chosen n-grams each toxic and each unlabelled text holds, as 0 and 1."""
+    shared = texts.sparkSession.sparkContext.broadcast(slots)
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = np.zeros((len(batch), width + 1), bool)
+            for first, rows, grams in _distinct_grams(batch):
+                held[first + rows, shared.value[grams]] = True
+            packed = [row.tobytes() for row in np.packbits(held[:, 1:], axis=1)]
+            yield pa.RecordBatch.from_arrays([batch["known"], pa.array(packed, pa.binary())], ["known", "held"])
 
-def choose_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """The hashed n-grams whose share among toxic texts is least likely to be chance, most telling first."""
-    counts = [np.bincount(np.concatenate([*rows, np.empty(0, np.int32)]), minlength=1 << BITS) for rows in (toxic, unlabelled)]
-    share, usual = counts[0] / max(len(toxic), 1), (counts[1] + 0.5) / (len(unlabelled) + 1)
-    share, usual = np.clip(share, 1e-9, 1 - 1e-9), np.minimum(usual, 1 - 1e-9)
-    surprise = len(toxic) * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    surprise[share <= usual] = 0
-    best = np.argsort(-surprise, kind="stable")[:FEATURES]
-    return best[surprise[best] > LEAST_SURPRISE]
+    found = texts.mapInArrow(find, "known boolean, held binary").toArrow()
+    held = np.frombuffer(b"".join(found["held"].to_pylist()), np.uint8).reshape(len(found), -1)
+    held = np.unpackbits(held, axis=1, count=width).astype(np.float32)
+    known = found["known"].to_numpy()
+    return held[known], held[~known]
 
 
 def _squashed(scores: np.ndarray, limit: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
@@ -107,37 +135,36 @@ def train_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Tox
 
     Without any toxic text the model gives every text the prior.
     """
-    known, other = _collect_grams(toxic), _collect_grams(unlabelled)
-    chosen = choose_features(known, other)
+    samples = [rows.select(F.col("text").cast("string").alias("text"), F.lit(known).alias("known")) for rows, known in ((toxic, True), (unlabelled, False))]
+    texts = stored(samples[0].union(samples[1]), "toxicity-sample")
+    sizes = {r.known: r["count"] for r in texts.groupBy("known").count().collect()}
+    prior = min(max(prior, 1e-4), 0.9)
     slots = np.zeros(1 << BITS, np.int16)
+    if len(sizes) < 2:
+        return ToxicityModel(slots, np.zeros(1), float(np.log(prior / (1 - prior))))
+    chosen = choose_features(texts, sizes[True], sizes[False])
     slots[chosen] = np.arange(1, len(chosen) + 1)
-    prior = min(max(prior, 1e-4), 0.9)
-    if not known or not other:
-        return ToxicityModel(slots, np.zeros(len(chosen) + 1), float(np.log(prior / (1 - prior))))
-
-    def matrix(rows: list[np.ndarray]) -> np.ndarray:
-        out = np.zeros((len(rows), len(chosen) + 1), np.float32)
-        for at, grams in enumerate(rows):
-            out[at, slots[grams]] = 1
-        return out[:, 1:]
-
-    weights, bias = fit_nonnegative(matrix(known), matrix(other), prior)
+    weights, bias = fit_nonnegative(*feature_rows(texts, slots, len(chosen)), prior)
+    discard(texts)
     return ToxicityModel(slots, np.concatenate([[0.0], weights]), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """Add each row's probability to be toxic; a null or empty text has the score of a text without signs."""
+    """Add each row's probability to be toxic; a null or empty text has the score of a text without signs.
+
+    Texts of any length are read whole, repeated rows get equal scores, and a column of the name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(text) for text in text_slices(batch["_text"])]
+            scores = [shared.value.score(text) for text in text_slices(batch.columns[-1])]
             columns = [*batch.columns[:-1], pa.array(np.concatenate(scores) if scores else [], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], column])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != column]
-    rows = docs.select(*kept, F.col("text").cast("string").alias("_text"))
-    schema = rows.drop("_text").schema.add(column, "double")
+    rows = docs.select(*kept, F.col("text").cast("string").alias(unused_name(docs)))
+    schema = rows.select(*kept).schema.add(column, "double")
     return rows.mapInArrow(score, schema)
 
 
