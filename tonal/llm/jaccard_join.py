@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .components import connected_components
-from .stored import stored
+from .stored import discard, stored
 from .textbytes import find_words, mix, shingles_of, text_slices, windows
 
 #: Words in an n-gram.
@@ -200,7 +200,7 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
 
 
 def verified(texts: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold."""
+    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table. Deletes ``pairs``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +213,11 @@ def verified(texts: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, t
     found = texts.join(holders, "doc_id").select("node", "text").mapInArrow(sets, "node long, grams binary")
     found = stored(found, "ngram-sets")
     of_a, of_b = (found.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    return pairs.select("a", "b").join(of_a, "a").join(of_b, "b").mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long")
+    both = pairs.select("a", "b").join(of_a, "a").join(of_b, "b")
+    links = stored(both.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long"), "similar-nodes")
+    discard(found)
+    discard(pairs)
+    return links
 
 
 def _meetings(rows: DataFrame, threshold: int) -> DataFrame:
@@ -235,7 +239,7 @@ def _sharing_enough(met: DataFrame, threshold: int) -> DataFrame:
 
 
 def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
-    """Pairs of nodes in different groups that share enough prefix n-grams to reach the threshold.
+    """Pairs of nodes in different groups that share enough prefix n-grams to reach the threshold, as a stored table.
 
     Nodes of one group with equal set sizes and prefix rules are kin. Two nodes share no more prefix
     n-grams than their kin do together, so kin are compared first, and only nodes of kin that share
@@ -253,7 +257,10 @@ def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> Data
     met = met.join(close, ["a", "b"], "left_semi").withColumnsRenamed({"a": "a_kin", "b": "b_kin"})
     for side in "ab":
         met = met.join(rows.select("token", F.col("kin").alias(f"{side}_kin"), F.col("node").alias(side)), ["token", f"{side}_kin"])
-    return _sharing_enough(met, threshold)
+    pairs = stored(_sharing_enough(met, threshold), "crossing-pairs")
+    discard(rows)
+    discard(close)
+    return pairs
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
@@ -270,8 +277,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int
     signed = stored(texts.mapInArrow(lambda batches: _sign(batches, size, threshold, frequent), SIGNED), "ngram-prefixes")
     shared = stored(shared_ngrams(signed.where("matches > 0")), "shared-ngrams")
 
-    links = stored(verified(texts, signed, stored(leader_pairs(shared, threshold), "leader-pairs"), size, threshold), "leader-links")
-    crossing = stored(crossing_pairs(shared, connected_components(links), threshold), "crossing-pairs")
+    links = verified(texts, signed, stored(leader_pairs(shared, threshold), "leader-pairs"), size, threshold)
+    crossing = crossing_pairs(shared, connected_components(links), threshold)
+    discard(shared)
     if not crossing.isEmpty():
         links = links.union(verified(texts, signed, crossing, size, threshold))
     groups = connected_components(links).withColumnRenamed("vertex", "node")

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame
 from tonal.session import run_folder
 
 
+#: Setting that deletes the shuffle files of a query when it ends, not when the driver next collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
     """Write ``df`` as a new Parquet table of this run, with the writer's ``options``, and read it back."""
-    path = run_folder(df.sparkSession, name)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, name), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def discard(df: DataFrame) -> None:
@@ -20,3 +29,8 @@ def discard(df: DataFrame) -> None:
     for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
         path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder))
         path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has."""
+    return max((*df.columns, "_"), key=len) + "_"
