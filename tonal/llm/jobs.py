@@ -43,10 +43,13 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_likeness_to_good_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """How much every document reads like those labelled as good, compared with all documents."""
+    """How much every document reads like those labelled as good, compared with all documents.
+
+    Labels grow with the documents, so they are never broadcast.
+    """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    return lm_scoring.score_documents(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    return lm_scoring.score_documents(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left"), F.col("good"))
 
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
