@@ -8,7 +8,8 @@ executor costs at most one stage's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tonal.llm.contamination import remove_contaminated
 from tonal.llm.jaccard_join import similar_documents
@@ -31,16 +32,22 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(data: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without the remains of characters that were cut."""
+    return data.map(lambda row: bytes(row).decode("utf-8", "ignore"))
+
+
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents without their repeated 200-byte strings; ``n_chars`` follows the text.
 
     A character that a cut splits goes too. A document may end up empty.
     """
-    left = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    text = text.otherwise(F.col("kept").cast("string"))
-    cut = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    left = remove_repeats(docs.select("doc_id", "text", others))
+    text = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col("kept").cast("string"))
+    cut = left.select("row.*", text.alias("text"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
