@@ -63,7 +63,7 @@ def _sets(text, size: int) -> Iterator[np.ndarray]:
         yield found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
-def _count_frequent(batches: Iterator[pa.RecordBatch], size: int, block: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def _count_frequent(batches: Iterator[pa.RecordBatch], size: int, block: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Locally frequent n-grams with their document counts, per block of about ``block`` n-grams."""
     held, total, rows = [], 0, 0
 

@@ -22,6 +22,8 @@ from .textbytes import TextSlice, text_slices
 
 #: Texts of each kind that the classifier is fitted on, at most about this many.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3_000, 6_000
+#: Bytes of text whose n-grams are looked at together.
+SLICE_BYTES = 1 << 19
 #: Length of the character n-grams, and bits of their hash.
 GRAM, BITS = 5, 22
 #: Number of n-grams with a weight.
@@ -51,7 +53,7 @@ class ToxicityModel:
 
 def _distinct_grams(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of a batch: their first row, and the row and hash of each distinct n-gram in it."""
-    for text in text_slices(batch["text"]):
+    for text in text_slices(batch["text"], SLICE_BYTES):
         positions, buckets = gram_buckets(text, GRAM, BITS)
         rows = np.searchsorted(text.offsets, positions, "right") - 1
         pairs = np.unique(rows << BITS | buckets)
@@ -158,7 +160,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(text) for text in text_slices(batch.columns[-1])]
+            scores = [shared.value.score(text) for text in text_slices(batch.columns[-1], SLICE_BYTES)]
             columns = [*batch.columns[:-1], pa.array(np.concatenate(scores) if scores else [], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], column])
 
