@@ -48,6 +48,24 @@ def test_text_around_the_densest_part_belongs_to_the_article():
     assert main_text(page).split("\n") == ["Title", *[line] * 30]
 
 
+def test_names_of_elements_are_only_a_hint():
+    lines = [f"This is paragraph {n} of the article, with commas, and with a stop at its end." for n in range(6)]
+    body = "<h1>Title</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    rest = '<div class="sidebar"><p>Another story, which is not this one, and more.</p></div><footer>The site, 2020. All rights reserved.</footer>'
+    for page in (
+        f'<div class="elementor-widget text">{body}</div>{rest}',
+        f'<div id="page" class="site no-sidebar"><div class="post">{body}</div>{rest}</div>',
+        f'<div class="layout sidebar-right"><article>{body}</article></div>{rest}',
+        f'<article><div class="search-result-body">{body}</div></article>{rest}',
+        f'<div class="post">{body}</div><div class="legal"><p>The site, 2020. All rights reserved.</p></div>',
+        f'<div class="top">Dear reader, we need your help, so please give.</div><div class="post">{body}</div>',
+        f'<div class="top">Dear reader, we need your help, so please give.</div><article>{body}</article>{rest}',
+        f'<div class="post comments-open">{body}</div><div class="comments">{"<p>I, a reader, think that this is wrong, all of it.</p>" * 40}</div>',
+        f'<div class="head-line"><h1>Title</h1></div><div class="entry">{body[14:]}</div>{rest}',
+    ):
+        assert main_text(f"<html><body>{page}</body></html>").split("\n") == ["Title", *lines], page
+
+
 def test_only_attributes_that_hide_an_element_hide_it():
     text, rest = "A shown text, with commas, and a stop.", "<p>Something else, which is shown, too.</p>"
     for attributes in ('class="page overflow-hidden"', 'id="hidden-gems"', 'title="hidden costs"', "aria-hidden=false", 'data-hidden="x"', 'title="display: none"'):

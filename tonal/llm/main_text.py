@@ -3,10 +3,12 @@
 Blocks of running text that a site renders alike share the path of tags from the root to the block.
 Per path, the text length and the punctuation per block are high for an article's paragraphs and low
 for menus, buttons and captions. Both ratios are smoothed over neighbouring blocks in page order,
-multiplied and compared with their spread over the page, which selects the content blocks. The
-article is the marked-up article or main part around them, or else the widest element around them that adds
-no navigation; its other blocks, such as headings and short paragraphs, belong to the text too. Elements that HTML or their class names mark as navigation, adverts, notices,
-forms or reader comments never count.
+multiplied and compared with their spread over the page, which selects the content blocks.
+
+The article is what lies around them: the smallest element that holds nearly all their text, or the marked-up
+article around that, with headings and paragraphs that stand beside it. Navigation, forms and hidden elements
+never count. Class names and ids that speak of adverts, notices and the like are a hint: such elements go unless
+their paths hold most of the selected text.
 """
 
 from __future__ import annotations
@@ -43,11 +45,12 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption capti
 NOT_ARTICLE = frozenset("nav footer aside form button select dialog menu head".split())
 #: Words in class names, ids and roles of elements that are not part of an article.
 NOT_ARTICLE_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising adslot banner breadcrumb breadcrumbs comment comments consent "
-    "contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices "
-    "notification overlay pagination pager popup promo promoted related replies search share sharing sidebar signup "
+    "ad ads adv advert adverts advertisement advertising adslot banner breadcrumb breadcrumbs consent "
+    "contentinfo cookie cookies footer gdpr login menu modal nav navbar navigation newsletter notice notices "
+    "notification overlay pagination pager popup promo promoted related search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 PAGE_HEADER_NAMES = frozenset("header masthead topbar".split())
 #: Tags that an opening tag closes when they are still open, without an end tag of their own.
 CLOSES = {
@@ -63,6 +66,11 @@ CLOSES = {
 PUNCTUATION = re.compile(r"[,.;:!?،。、，；：！？…]")
 #: Share of the selected text that an element must hold for the article to be around it.
 ARTICLE_SHARE = 0.85
+#: Share of the selected text that paths must hold to belong to the article in spite of their names.
+NAMED_SHARE = 0.5
+HEADINGS = frozenset("h1 h2".split())
+#: Elements that may stand beside the main part of an article.
+BESIDE = LEAVES | frozenset("ul ol dl table figure".split())
 
 
 @dataclass
@@ -73,6 +81,7 @@ class Element:
     block: int
     skipped: bool
     in_article: bool
+    named: int
 
 
 @dataclass
@@ -94,23 +103,21 @@ def _hidden(attributes: str) -> bool:
     return False
 
 
-def _skipped(tag: str, attributes: str, names: list[str], in_article: bool, by_name: bool) -> bool:
-    if tag in NOT_ARTICLE or (tag == "header" and not in_article):
-        return True
-    if not by_name or tag in ("html", "body", "main", "article") or not attributes:
-        return False
+def _named(names: list[str], in_article: bool) -> int:
+    """Whether class names, ids and roles speak of something other than an article: 2 for readers' comments, else 1."""
     for name in names:
         words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
-        if "with" in words or "has" in words:
-            continue
-        if not NOT_ARTICLE_NAMES.isdisjoint(words) or (not in_article and not PAGE_HEADER_NAMES.isdisjoint(words)):
-            return True
-    return _hidden(attributes)
+        if {"with", "has", "no", "open"}.isdisjoint(words):
+            if not COMMENT_NAMES.isdisjoint(words):
+                return 2
+            if not NOT_ARTICLE_NAMES.isdisjoint(words) or (not in_article and not PAGE_HEADER_NAMES.isdisjoint(words)):
+                return 1
+    return 0
 
 
-def read_blocks(page: str, by_name: bool = True) -> tuple[list[Element], list[Block]]:
+def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
     """Elements of a page and its blocks of text in page order, without skipped elements."""
-    elements = [Element("", -1, 0, 0, False, False)]
+    elements = [Element("", -1, 0, 0, False, False, 0)]
     stack, blocks = [0], [Block(0)]
     paths, opened = {}, Counter()
     at = links = 0
@@ -164,12 +171,13 @@ def read_blocks(page: str, by_name: bool = True) -> tuple[list[Element], list[Bl
         attributes = found["attributes"] or ""
         names = [name for groups in NAMED.findall(attributes) for value in groups for name in value.split()] if attributes else []
         in_article = up.in_article or tag in ("article", "main")
-        skipped = up.skipped or _skipped(tag, attributes, names, in_article, by_name)
+        plain = tag in ("html", "body", "main", "article")
+        skipped = up.skipped or tag in NOT_ARTICLE or (tag == "header" and not in_article) or (not plain and bool(attributes) and _hidden(attributes))
         path, block = up.path, up.block
         if tag not in INLINE:
             path = paths.setdefault((path, tag, *names[:1]), len(paths) + 1)
             block = len(elements)
-        elements.append(Element(tag, stack[-1], path, block, skipped, in_article))
+        elements.append(Element(tag, stack[-1], path, block, skipped, in_article, 0 if plain else _named(names, in_article)))
         stack.append(len(elements) - 1)
         opened[tag] += 1
         links += tag == "a"
@@ -199,55 +207,94 @@ def content_scores(elements: list[Element], blocks: list[Block]) -> np.ndarray:
     return smooth(ratios[:, 1] / ratios[:, 0]) * smooth((ratios[:, 2] + 1) / ratios[:, 0])
 
 
-def whole_article(elements: list[Element], blocks: list[Block], dense: int) -> int:
-    """The element that holds the whole article around its ``dense`` part.
+def selected_text(elements: list[Element], blocks: list[Block]) -> np.ndarray:
+    """For each element, the characters of content blocks in it; a block's own element counts as its parent."""
+    scores = content_scores(elements, blocks)
+    held = np.zeros(len(elements))
+    for block, chosen in zip(blocks, scores >= scores.std(), strict=True):
+        if chosen:
+            holder = block.element
+            held[elements[holder].parent if elements[holder].tag in LEAVES else holder] += len(block.text)
+    for element in range(len(elements) - 1, 0, -1):
+        held[elements[element].parent] += held[element]
+    return held
+
+
+def without_named(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements that their names mark as something else than the article.
 
-    That is an ``article`` or ``main`` element if there is one. Elements around it, up to ``main``, count as
-    long as what they add is not mostly links; a title may link to its own page.
+    Names are overruled for elements around a marked-up article, and for paths that hold most of the
+    selected text, unless an article is marked up elsewhere. All blocks stay if there would be none.
+    """
+    if not any(element.named for element in elements):
+        return blocks
+    held, shares, around = selected_text(elements, blocks), defaultdict(float), set()
+    marked = any(elements[block.element].in_article for block in blocks)
+    for n, element in enumerate(elements):
+        if element.named:
+            shares[element.path] += held[n]
+        if element.tag in ("article", "main"):
+            up = element.parent
+            while up > 0 and up not in around:
+                around.add(up)
+                up = elements[up].parent
+    gone = [False] * len(elements)
+    for n, element in enumerate(elements[1:], 1):
+        overruled = n in around or element.named == 1 and (element.in_article or not marked) and shares[element.path] >= NAMED_SHARE * max(held[0], 1)
+        gone[n] = gone[element.parent] or (element.named and not overruled)
+    return [block for block in blocks if not gone[block.element]] or blocks
+
+
+def article_elements(elements: list[Element], blocks: list[Block], dense: int) -> set[int]:
+    """The elements that make up the article around its ``dense`` part.
+
+    That is the ``article`` element around it if there is one. Beside it count, up to ``main`` or the whole page:
+    elements of the same path, paragraphs, lists and tables that are not mostly links, and headings while there is none.
     """
     chars, links = np.zeros((2, len(elements)))
+    headings = np.zeros(len(elements), int)
+    others = np.zeros(len(elements), int)
     for block in blocks:
         chars[block.element] += len(block.text)
-        links[block.element] += block.link_chars * (elements[block.element].tag != "h1")
+        links[block.element] += block.link_chars * (elements[block.element].tag not in HEADINGS)
+        (headings if elements[block.element].tag in HEADINGS else others)[block.element] += 1
+    children = defaultdict(list)
     for element in range(len(elements) - 1, 0, -1):
-        chars[elements[element].parent] += chars[element]
-        links[elements[element].parent] += links[element]
+        up = elements[element].parent
+        children[up].append(element)
+        for sums in (chars, links, headings, others):
+            sums[up] += sums[element]
     outermost, element = {}, dense
     while element:
         outermost[elements[element].tag] = element
         element = elements[element].parent
-    article = outermost.get("article", outermost.get("main", dense))
+    inner = outermost.get("article", dense)
     top = outermost.get("main", outermost.get("article", 0))
-    while article > top:
-        around = elements[article].parent
-        if 2 * (links[around] - links[article]) > chars[around] - chars[article]:
-            break
-        article = around
-    return article
+    found, titled = {inner}, headings[inner] > 0
+    while inner > top:
+        around = elements[inner].parent
+        for other in children[around]:
+            if other == inner or 2 * links[other] > chars[other]:
+                continue
+            title = headings[other] > 0 and not others[other] and not titled
+            if title or elements[other].path == elements[inner].path or (elements[other].tag in BESIDE - HEADINGS):
+                found.add(other)
+                titled |= title
+        inner = around
+    return found
 
 
 def main_text(page: str | None) -> str:
-    """The article's blocks, one per line; empty if the page has no text outside skipped elements."""
-    if not page:
-        return ""
-    elements, blocks = read_blocks(page)
-    if not blocks:
-        elements, blocks = read_blocks(page, by_name=False)
+    """The article's blocks, one per line; empty if the page has no text outside navigation."""
+    elements, blocks = read_blocks(page or "")
     if not blocks:
         return ""
-    scores = content_scores(elements, blocks)
-    content = scores >= scores.std()
-    held = np.zeros(len(elements))
-    for block, chosen in zip(blocks, content, strict=True):
-        if chosen:
-            holder = block.element
-            held[elements[holder].parent if elements[holder].tag in LEAVES else holder] += len(block.text)
-    for element in range(len(elements) - 1, 0, -1):
-        held[elements[element].parent] += held[element]
-    article = whole_article(elements, blocks, int(max(np.flatnonzero(held >= ARTICLE_SHARE * held[0]))))
-    inside = [False] * len(elements)
-    for element in range(article, len(elements)):
-        inside[element] = element == article or inside[elements[element].parent]
+    blocks = without_named(elements, blocks)
+    held = selected_text(elements, blocks)
+    article = article_elements(elements, blocks, int(max(np.flatnonzero(held >= ARTICLE_SHARE * held[0]))))
+    inside = [0 in article] * len(elements)
+    for element in range(1, len(elements)):
+        inside[element] = element in article or inside[elements[element].parent]
     return "\n".join(block.text for block in blocks if inside[block.element])
 
 
