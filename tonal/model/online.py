@@ -1,17 +1,14 @@
-"""Online training from the processed stream: one Adam step per 64 rows.
-
-The model is logistic regression over hashed unigrams and bigrams of the cleaned tokens. Each
-micro-batch's trainable rows are numbered in arrival order (partition, offset) and cut into steps
-of ``rows_per_step`` rows. For each step the executors compute the step's gradient against the
-current weights (broadcast) in numpy, per partition, and Spark sums the partial gradients per
-feature; only that sum, bounded by the rows of one step, reaches the driver, which applies Adam
-to the bounded weight vector.
-
-Every ``save_every`` steps the trainer saves a ``latest`` version, and a ``best`` one when the
-step loss is strictly lower than any before; a step loss below ``stop_loss`` saves both and stops
-training; running out of input saves a ``final`` version. Versions are rows of the store's
-versions table. The trainer's own state (weights, Adam moments, step count, last batch id) is
-saved after each micro-batch, so a replayed batch id never steps twice and a restart resumes.
+"""Online training from the processed stream, in parallel.
+
+The model is logistic regression over hashed unigrams and bigrams of the cleaned tokens. For each
+micro-batch every task starts from the shared weights and takes its own steps of ``rows_per_step`` rows over the
+rows that it holds. Spark then averages what the tasks learned: a weight moves by the mean of its changes, weighted
+by how often each task saw its term. One job thus trains on a micro-batch of any size, and only the weights, whose
+number is fixed, pass the driver.
+
+After each micro-batch the trainer saves a ``latest`` version, and a ``best`` one when the mean loss of its last steps
+is lower than any before. A mean below ``stop_loss`` ends training; running out of input saves a ``final`` version. The
+trainer's state is saved last and names the micro-batch, so one that fails midway or is repeated counts once.
 """
 
 from __future__ import annotations
@@ -20,16 +17,17 @@ import io
 import json
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..operators.ordering import global_sequence
+from ..session import shared_path, spread
 from .classifier import EPS, record_version
 
 DIMENSIONS = 1 << 17
+UPDATES = "idx long, moved double, seen double, squares double, step long, rows long, loss double"
 
 
 def hashed_terms(toks: Column, dims: int = DIMENSIONS) -> Column:
@@ -42,192 +40,154 @@ def hashed_terms(toks: Column, dims: int = DIMENSIONS) -> Column:
     return F.transform(terms, lambda t: F.pmod(F.hash(t), F.lit(dims)).cast("int"))
 
 
-@dataclass
+@dataclass(frozen=True)
 class TrainerState:
-    dims: int = DIMENSIONS
-    w: np.ndarray = field(default_factory=lambda: np.zeros(DIMENSIONS + 1))
-    m: np.ndarray = field(default_factory=lambda: np.zeros(DIMENSIONS + 1))
-    v: np.ndarray = field(default_factory=lambda: np.zeros(DIMENSIONS + 1))
+    """Weights with the bias last, the sums of squared slopes that set each weight's rate, and progress."""
+
+    weights: np.ndarray
+    squares: np.ndarray
     step: int = 0
     best_loss: float = float("inf")
     last_batch: int = -1
     stopped: bool = False
 
+    @classmethod
+    def new(cls, dims: int) -> TrainerState:
+        return cls(np.zeros(dims + 1), np.zeros(dims + 1))
+
     def to_row(self) -> dict:
         meta = {"step": self.step, "best_loss": self.best_loss, "last_batch": self.last_batch, "stopped": self.stopped}
-        buf = io.BytesIO()
-        np.savez(buf, w=self.w, m=self.m, v=self.v)
-        return {"meta": json.dumps(meta), "arrays": bytearray(buf.getvalue())}
+        held = io.BytesIO()
+        np.savez(held, weights=self.weights, squares=self.squares)
+        return {"meta": json.dumps(meta), "arrays": bytearray(held.getvalue())}
 
     @classmethod
-    def from_row(cls, row) -> "TrainerState":
-        meta = json.loads(row["meta"])
+    def from_row(cls, row) -> TrainerState:
         arrays = np.load(io.BytesIO(bytes(row["arrays"])))
-        w = arrays["w"]
-        return cls(dims=len(w) - 1, w=w, m=arrays["m"], v=arrays["v"], **meta)
-
-
-def _partial_gradients(weights):
-    """mapInPandas function: per partition, the summed gradient of the rows it holds."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        w = weights.value
-        dims = len(w) - 1
-        grad = np.zeros(dims + 1)
-        loss, n = 0.0, 0
-        for pdf in batches:
-            for idx, y in zip(pdf["terms"], pdf["label"]):
-                idx = np.asarray(idx, dtype=np.int64)
-                z = w[dims] + w[idx].sum()
-                p = 1.0 / (1.0 + np.exp(-z))
-                q = min(max(p, EPS), 1.0 - EPS)
-                loss += -(y * np.log(q) + (1.0 - y) * np.log(1.0 - q))
-                r = p - y
-                np.add.at(grad, idx, r)
-                grad[dims] += r
-                n += 1
-        touched = np.nonzero(grad)[0]
-        yield pd.DataFrame(
-            {"idx": touched.astype(np.int64), "g": grad[touched], "loss": 0.0, "n": 0}
-        )
-        yield pd.DataFrame({"idx": [-1], "g": [0.0], "loss": [loss], "n": [n]})
-
-    return run
+        return cls(arrays["weights"], arrays["squares"], **json.loads(row["meta"]))
+
+
+def train_locally(rows: Iterator[tuple[np.ndarray, float]], weights: np.ndarray, squares: np.ndarray, size: int, rate: float) -> Iterator[pd.DataFrame]:
+    """Take steps of ``size`` rows ``(terms, label)`` from ``weights``; yield the loss of each step and all changes."""
+    bias, w, g2 = len(weights) - 1, weights.copy(), squares.copy()
+    seen, step, losses = np.zeros(len(weights)), 0, []
+    held: list[tuple[np.ndarray, float]] = []
+
+    def learn() -> None:
+        terms = [np.append(np.asarray(t, np.int64), bias) for t, _ in held]
+        labels, flat = np.array([y for _, y in held]), np.concatenate(terms)
+        of = np.repeat(np.arange(len(held)), [len(t) for t in terms])
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(of, w[flat], len(held)), -50, 50)))
+        q = np.clip(p, EPS, 1 - EPS)
+        losses.append((step, len(held), -(labels * np.log(q) + (1 - labels) * np.log(1 - q)).sum()))
+        touched, at = np.unique(flat, return_inverse=True)
+        slope = np.bincount(at, (p - labels)[of], len(touched)) / len(held)
+        g2[touched] += slope**2
+        w[touched] -= rate * slope / (np.sqrt(g2[touched]) + 1e-8)
+        seen[touched] += np.bincount(at, minlength=len(touched))
+
+    for row in rows:
+        held.append(row)
+        if len(held) == size:
+            learn()
+            step, held = step + 1, []
+    if held:
+        learn()
+    touched = np.flatnonzero(seen)
+    moved = (w - weights)[touched] * seen[touched]
+    yield pd.DataFrame({"idx": touched, "moved": moved, "seen": seen[touched], "squares": (g2 - squares)[touched], "step": -1, "rows": 0, "loss": 0.0})
+    steps, counts, sums = zip(*losses) if losses else ((), (), ())
+    yield pd.DataFrame({"idx": -1, "moved": 0.0, "seen": 0.0, "squares": 0.0, "step": np.array(steps, int), "rows": np.array(counts, int), "loss": np.array(sums, float)})
 
 
 class OnlineTrainer:
-    """Sequential Adam steps over a stream. Steps depend on each other, so give the source a rate
-    limit (``maxOffsetsPerTrigger`` on a broker, ``maxFilesPerTrigger`` on files) to keep each
-    micro-batch to a bounded number of steps."""
+    """Trains on the micro-batches of a stream and keeps its progress below ``store``."""
 
     def __init__(
         self,
         spark: SparkSession,
         store: str,
         rows_per_step: int = 64,
-        lr: float = 1e-3,
+        rate: float = 0.02,
         stop_loss: float = 0.55,
-        save_every: int = 50,
+        recent_steps: int = 50,
         dims: int = DIMENSIONS,
-        betas: tuple[float, float] = (0.9, 0.999),
     ):
         self.spark = spark
         self.store = store.rstrip("/")
         self.rows_per_step = rows_per_step
-        self.lr = lr
+        self.rate = rate
         self.stop_loss = stop_loss
-        self.save_every = save_every
-        self.betas = betas
-        self.state = self._load_state() or TrainerState(
-            dims=dims, w=np.zeros(dims + 1), m=np.zeros(dims + 1), v=np.zeros(dims + 1)
-        )
+        self.recent_steps = recent_steps
+        self.state = self._load_state() or TrainerState.new(dims)
 
     # -- persistence -------------------------------------------------------------------------
-    def _state_path(self, batch_id: int) -> str:
-        return f"{self.store}/trainer_state/batch-{batch_id:012d}"
-
     def _load_state(self) -> TrainerState | None:
-        try:
-            states = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.store}/trainer_state")
-        except Exception:
+        path, files = shared_path(self.spark, f"{self.store}/trainer_state")
+        if not files.exists(path):
             return None
-        latest = states.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return TrainerState.from_row(latest[0]) if latest else None
-
-    def _save_state(self, batch_id: int) -> None:
-        row = dict(self.state.to_row(), batch_id=batch_id)
-        df = self.spark.createDataFrame([row], "meta string, arrays binary, batch_id bigint")
-        df.write.mode("overwrite").parquet(self._state_path(batch_id))
-
-    def save_version(self, kind: str, loss: float | None) -> str:
-        stamp = int(time.time())
-        path = f"{self.store}/online/{kind}-{self.state.step:06d}"
-        w = self.state.w
-        nz = np.nonzero(w[:-1])[0]
-        rows = pd.DataFrame({"idx": nz.astype(np.int64), "w": w[nz]})
-        bias = pd.DataFrame({"idx": [-1], "w": [w[-1]]})
-        self.spark.createDataFrame(pd.concat([bias, rows])).write.mode("overwrite").parquet(path)
-        record_version(self.spark, self.store, kind, self.state.step, loss, stamp, path)
-        return path
-
-    def _log_step(self, batch_id: int, losses: list[tuple[int, int, float]]) -> None:
-        if not losses:
-            return
-        df = self.spark.createDataFrame(losses, "step bigint, rows bigint, loss double")
-        df.write.mode("overwrite").parquet(f"{self.store}/step_losses/batch-{batch_id:012d}")
+        states = self.spark.read.schema("meta string, arrays binary, batch_id bigint").option("recursiveFileLookup", "true").parquet(str(path))
+        latest = states.orderBy(F.desc("batch_id")).first()
+        return TrainerState.from_row(latest) if latest else None
+
+    def _save_state(self, state: TrainerState) -> None:
+        row = dict(state.to_row(), batch_id=state.last_batch)
+        frame = self.spark.createDataFrame([row], "meta string, arrays binary, batch_id bigint")
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/trainer_state/batch-{state.last_batch:012d}")
+
+    def _save_version(self, state: TrainerState, kind: str, loss: float | None) -> None:
+        path = f"{self.store}/online/{kind}-{state.step:09d}"
+        used = np.flatnonzero(state.weights)
+        rows = pd.DataFrame({"idx": used.astype(np.int64), "w": state.weights[used]})
+        self.spark.createDataFrame(rows, "idx bigint, w double").write.mode("overwrite").parquet(path)
+        record_version(self.spark, self.store, kind, state.step, loss, int(time.time()), path, run="online")
 
     # -- training ------------------------------------------------------------------------------
-    def _adam(self, grad: np.ndarray) -> None:
-        b1, b2 = self.betas
-        s = self.state
-        s.step += 1
-        s.m = b1 * s.m + (1 - b1) * grad
-        s.v = b2 * s.v + (1 - b2) * grad * grad
-        mhat = s.m / (1 - b1**s.step)
-        vhat = s.v / (1 - b2**s.step)
-        s.w = s.w - self.lr * mhat / (np.sqrt(vhat) + 1e-8)
-
     def train_batch(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: ``batch`` holds decoded processed comments."""
-        s = self.state
-        if batch_id <= s.last_batch or s.stopped:
+        state = self.state
+        if batch_id <= state.last_batch or state.stopped:
             return
-        rows = (
-            batch.where((F.length("cleaned") > 0) & F.col("sentiment").isNotNull())
-            .select("partition", "offset", F.col("sentiment").alias("label"), F.split("cleaned", " ").alias("__toks"))
-            .select("partition", "offset", "label", hashed_terms(F.col("__toks"), s.dims).alias("terms"))
+        size, rate, dims = self.rows_per_step, self.rate, len(state.weights) - 1
+        labelled = spread(batch).where((F.length("cleaned") > 0) & F.col("sentiment").isNotNull())
+        tokens = labelled.select(F.split("cleaned", " ").alias("tokens"), F.col("sentiment").alias("label"))
+        rows = tokens.select(hashed_terms(F.col("tokens"), dims).alias("terms"), "label")
+        shared = self.spark.sparkContext.broadcast((state.weights, state.squares))
+
+        def train(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return train_locally((row for part in parts for row in zip(part["terms"], part["label"])), *shared.value, size, rate)
+
+        path = f"{self.store}/updates/batch-{batch_id:012d}"
+        rows.mapInPandas(train, UPDATES).write.mode("overwrite").parquet(path)
+        updates = self.spark.read.schema(UPDATES).parquet(path)
+        changes = updates.where("idx >= 0").groupBy("idx").agg((F.sum("moved") / F.sum("seen")).alias("change"), F.sum("squares").alias("squares")).toPandas()
+        weights, squares = state.weights.copy(), state.squares.copy()
+        weights[changes["idx"]] += changes["change"]
+        squares[changes["idx"]] += changes["squares"]
+
+        steps = updates.where("idx < 0").groupBy((F.col("step") + state.step + 1).alias("step")).agg(
+            F.sum("rows").alias("rows"), (F.sum("loss") / F.sum("rows")).alias("loss")
         )
-        numbered = global_sequence(rows, ["partition", "offset"], name="row_no")
-        steps = numbered.withColumn("step_in_batch", ((F.col("row_no") - 1) / self.rows_per_step).cast("bigint"))
-        steps = steps.persist()
-        n_steps = steps.agg(F.max("step_in_batch")).first()[0]
-        losses = []
-        for k in range(0 if n_steps is None else int(n_steps) + 1):
-            weights = self.spark.sparkContext.broadcast(s.w)
-            # One step is at most rows_per_step rows: one task computes its whole gradient.
-            summed = (
-                steps.where(F.col("step_in_batch") == k)
-                .select("terms", "label")
-                .coalesce(1)
-                .mapInPandas(_partial_gradients(weights), "idx long, g double, loss double, n long")
-                .collect()
-            )
-            weights.unpersist()
-            grad = np.zeros(s.dims + 1)
-            loss_sum, n = 0.0, 0
-            for r in summed:
-                if r.idx < 0:
-                    loss_sum, n = r.loss, int(r.n)
-                else:
-                    grad[r.idx] = r.g
-            if n == 0:
-                continue
-            step_loss = loss_sum / n
-            self._adam(grad / n)
-            losses.append((s.step, n, step_loss))
-            if step_loss < self.stop_loss:
-                self.save_version("latest", step_loss)
-                self.save_version("best", step_loss)
-                s.best_loss = min(s.best_loss, step_loss)
-                s.stopped = True
-                break
-            if s.step % self.save_every == 0:
-                self.save_version("latest", step_loss)
-                if step_loss < s.best_loss:
-                    s.best_loss = step_loss
-                    self.save_version("best", step_loss)
-        steps.unpersist()
-        s.last_batch = batch_id
-        self._log_step(batch_id, losses)
-        self._save_state(batch_id)
+        steps.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/step_losses/batch-{batch_id:012d}")
+        last = steps.agg(F.max("step")).first()[0]
+        new = replace(state, weights=weights, squares=squares, step=last or state.step, last_batch=batch_id)
+        if last is not None:
+            recent = steps.where(F.col("step") > last - self.recent_steps).agg(F.sum(F.col("loss") * F.col("rows")) / F.sum("rows")).first()[0]
+            self._save_version(new, "latest", recent)
+            if recent < state.best_loss:
+                self._save_version(new, "best", recent)
+            new = replace(new, best_loss=min(recent, state.best_loss), stopped=recent < self.stop_loss)
+        self._save_state(new)
+        self.state = new
 
     def finish(self) -> None:
         """No more input: save the final version."""
         if not self.state.stopped:
-            self.save_version("final", None)
+            self._save_version(self.state, "final", None)
 
     def step_losses(self) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.store}/step_losses")
+        """``step, rows, loss``: mean cross-entropy of each step over all tasks, before its update."""
+        return self.spark.read.schema("step long, rows long, loss double").option("recursiveFileLookup", "true").parquet(f"{self.store}/step_losses")
 
 
 def load_weights(spark: SparkSession, path: str, dims: int = DIMENSIONS) -> np.ndarray:
@@ -235,7 +195,7 @@ def load_weights(spark: SparkSession, path: str, dims: int = DIMENSIONS) -> np.n
     ``dims + 1`` rows, so it is bounded by the model, not by the data."""
     w = np.zeros(dims + 1)
     for r in spark.read.parquet(path).collect():
-        w[dims if r.idx < 0 else r.idx] = r.w
+        w[r.idx] = r.w
     return w
 
 

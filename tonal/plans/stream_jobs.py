@@ -94,7 +94,7 @@ def _online_store(spark: SparkSession, base: str, max_files_per_trigger: int | N
 
 
 def stream_train_classifier(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Train from the processed stream, one update per 64 rows; returns the saved versions."""
+    """Train from the processed stream, one update per 64 rows in each task; returns the saved versions."""
     return read_versions(spark, _online_store(spark, base, max_files_per_trigger))
 
 

@@ -240,8 +240,7 @@ def dump_ingest_stream(spark: SparkSession, dump: str, target: str, checkpoint:
 
 
 def train_stream(processed_messages: DataFrame, trainer, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Feed each micro-batch of the processed log to an ``OnlineTrainer`` (one Adam step per
-    ``rows_per_step`` rows); the trainer skips batch ids it has already applied."""
+    """Feed each micro-batch of the processed log to an ``OnlineTrainer``, which skips those it has applied."""
     decoded = decode_processed_comments(processed_messages)
     return writer(decoded, "train_stream", checkpoint, trigger).foreachBatch(trainer.train_batch).start()
 
