@@ -1,6 +1,8 @@
 import json
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tonal.model.versions import choose_versions
 from tonal.model.vocab import SPECIALS, build_vocab, encode_tokens
 from tonal.plans import archive_jobs, keyword_jobs, model_jobs
 from tonal.plans.keyword_jobs import trainable
+from tonal.sources.sinks import TopicSink
 from tonal.sources.tables import read_table
 from tonal.sources.topics import decode_processed_comments
 
@@ -125,6 +128,18 @@ def test_archive_quarantine_and_replay(spark, sf001):
             assert isinstance(json.loads(line), dict)
 
 
+def test_versions_of_a_comment_are_sent_in_order(spark):
+    folder = tempfile.mkdtemp(prefix="tonal-sent-")
+    rows = spark.range(4000).selectExpr("id AS seq", "encode(string(id % 70), 'UTF-8') AS key", "encode(string(id), 'UTF-8') AS value")
+    TopicSink(folder).write_in_order(rows.orderBy(F.rand(3)), "seq")  # the folder stands in for a broker: a file for each sending task
+    sent = [pq.read_table(path).to_pylist() for path in Path(folder).glob("*.parquet")]
+    keys = [{r["key"] for r in part} for part in sent]
+    assert sum(map(len, keys)) == 70 and sum(map(len, sent)) == 4000
+    for part in sent:
+        values = [int(r["value"]) for r in part]
+        assert values == sorted(values)
+
+
 def test_backfill_is_idempotent(spark, sf001):
     from tonal.operators.keyed import KeyedTable
     from tonal.plans.common import text_steps

@@ -122,15 +122,17 @@ def _brute_lookup(snaps, reqs):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("bucket", [600, 7])
-def test_lookup_matches_brute_force(spark, data_root, folder, bucket):
-    base = f"{data_root}/{folder}"
+@pytest.mark.parametrize("ranges", [8, 60])
+def test_lookup_matches_brute_force(spark, data_root, folder, ranges):
+    base, before = f"{data_root}/{folder}", spark.conf.get("spark.sql.shuffle.partitions")
     snaps = serving_jobs.kept_snapshots(spark, base)
     reqs = serving_jobs.requests_with_canonical(spark, base)
-    got = {
-        r.request_id: (r.positive, r.negative, r.percent_positive, r.num_samples_total)
-        for r in lookup(reqs, snaps, bucket_seconds=bucket).collect()
-    }
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", ranges)
+        answers = lookup(reqs, snaps).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    got = {r.request_id: (r.positive, r.negative, r.percent_positive, r.num_samples_total) for r in answers}
     srows = [r.asDict() for r in snaps.withColumn("t", F.unix_micros("timestamp") / 1e6).collect()]
     want = _brute_lookup(srows, [r.asDict() for r in read_table(spark, base, "lookup_requests").collect()])
     assert got == want

@@ -5,9 +5,8 @@ arrive per canonical keyword, in ``(timestamp, partition, offset)`` order, whate
 snapshot's own ``ts``. Spellings with the same canonical form overwrite each other.
 
 Lookups read the view as it stood at request time: an as-of join of requests against snapshot
-arrivals. It runs in two levels so that a hot keyword never puts all of its snapshots in one
-task: first within (canonical, time bucket), then, for requests that found nothing earlier in
-their own bucket, against one summary row per earlier bucket.
+arrivals. Both are put in one order, by keyword and time, and dealt over tasks by ranges of it. A hot
+keyword or a popular request is thus split like any other rows; each range passes on one row per keyword.
 """
 
 from __future__ import annotations
@@ -57,71 +56,39 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(rejection_reason().isNull())
 
 
-def snapshot_as_of(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+def snapshot_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each request (``request_id, canonical, as_of`` and any other columns) the last snapshot
     to arrive at or before ``as_of`` with the same canonical keyword, as a struct ``snap`` (NULL
-    when none). Request columns ride along through both levels, so no join back is needed and the
-    snapshot side is read once.
+    when none). Request columns ride along, so no join back is needed and the snapshot side is read once.
     """
+    spark = requests.sparkSession
+    shared_root(spark)
     snap = F.struct("positive", "total", "ts")
-    snap_type = snapshots.select(snap.alias("s")).schema["s"].dataType
-    req_cols = [c for c in requests.columns if c not in ("canonical",)]
-    s = snapshots.select(
-        "canonical",
-        message_seconds(F.col("timestamp")).alias("__t"),
-        F.lit(0).alias("__kind"),
-        F.col("partition").alias("__p"),
-        F.col("offset").alias("__o"),
-        snap.alias("snap"),
-        *[F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in req_cols],
+    asked = requests.withColumn("__t", F.col("as_of")).withColumn("__kind", F.lit(1))
+    arrived = snapshots.select(
+        "canonical", message_seconds(F.col("timestamp")).alias("__t"), F.lit(0).alias("__kind"), F.col("partition").alias("__p"), F.col("offset").alias("__o"), snap.alias("snap")
     )
-    r = requests.select(
-        "canonical",
-        F.col("as_of").alias("__t"),
-        F.lit(1).alias("__kind"),
-        F.lit(None).cast("int").alias("__p"),
-        F.lit(None).cast("bigint").alias("__o"),
-        F.lit(None).cast(snap_type).alias("snap"),
-        *req_cols,
-    )
-    events = s.unionByName(r).withColumn("__b", F.floor(F.col("__t") / bucket_seconds).cast("bigint"))
-    upto = (
-        Window.partitionBy("canonical", "__b")
-        .orderBy("__t", "__kind", "__p", "__o")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    # Three branches read the level-one result; it is checkpointed so the snapshot topic is
-    # decoded once (branches prune different columns, so their exchanges are not reused).
-    shared_root(requests.sparkSession)
-    windowed = events.withColumn("__found", F.last("snap", ignorenulls=True).over(upto)).checkpoint()
-    local = windowed.where(F.col("__kind") == 1)
-    answered = local.where(F.col("__found").isNotNull()).select("canonical", *req_cols, F.col("__found").alias("snap"))
-    # Level two: the last snapshot of each (canonical, bucket), taken from the same windowed rows,
-    # ordered ahead of later buckets' unanswered requests (a request sorts before its own bucket).
-    summaries = (
-        windowed.where(F.col("__kind") == 0)
-        .groupBy("canonical", "__b")
-        .agg(F.max_by("snap", F.struct("__t", "__p", "__o")).alias("snap"))
-        .select("canonical", "__b", F.lit(0).alias("__kind"), "snap", *[F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in req_cols])
-    )
-    pending = local.where(F.col("__found").isNull()).select("canonical", "__b", F.lit(-1).alias("__kind"), "snap", *req_cols)
-    before = Window.partitionBy("canonical").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = (
-        summaries.unionByName(pending)
-        .withColumn("__prev", F.last("snap", ignorenulls=True).over(before))
-        .where(F.col("__kind") == -1)
-        .select("canonical", *req_cols, F.col("__prev").alias("snap"))
-    )
-    return answered.unionByName(carried)
-
-
-def lookup(requests: DataFrame, snapshots: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    order = ["__t", "__kind", "__p", "__o"]
+    events = arrived.unionByName(asked, allowMissingColumns=True)
+    ranged = events.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "canonical", *order, "request_id")
+    ranged = ranged.withColumn("__range", F.spark_partition_id()).checkpoint()
+    # What each range passes on to later ones: one row per keyword and range.
+    is_snap = F.col("__kind") == 0
+    ends = ranged.groupBy("canonical", "__range").agg(F.max_by(F.when(is_snap, F.col("snap")), F.when(is_snap, F.struct(*order))).alias("end"))
+    earlier = Window.partitionBy("canonical").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("canonical", "__range", F.last("end", ignorenulls=True).over(earlier).alias("__carried"))
+    upto = Window.partitionBy("canonical", "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = ranged.withColumn("__found", F.last("snap", ignorenulls=True).over(upto)).where(F.col("__kind") == 1)
+    return found.join(carried, ["canonical", "__range"]).select(*requests.columns, F.coalesce("__found", "__carried").alias("snap"))
+
+
+def lookup(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Answer valid requests; requests must carry ``canonical``.
 
     A snapshot answers when it exists, its ``ts >= as_of - 60 * minutes`` and its total is
     positive; otherwise the answer is 0, 0, NULL, 0. The keyword is echoed as typed.
     """
-    answered = snapshot_as_of(valid_requests(requests), snapshots, bucket_seconds)
+    answered = snapshot_as_of(valid_requests(requests), snapshots)
     cutoff = F.col("as_of") - F.lit(60.0) * effective_minutes()
     ok = F.col("snap").isNotNull() & (F.col("snap.ts") >= cutoff) & (F.col("snap.total") > 0)
     positive = F.when(ok, F.col("snap.positive")).otherwise(F.lit(0)).cast("bigint")

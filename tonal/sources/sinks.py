@@ -18,6 +18,15 @@ class TopicSink:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    def write_in_order(self, messages: DataFrame, order: str) -> None:
+        """Write ``messages`` with all of one key from one task, in ``order``.
+
+        A broker keeps the order in which a task sends the messages of a key, so their versions never arrive
+        out of order.
+        """
+        dealt = messages.repartition("key").sortWithinPartitions(order)
+        self.write(dealt.select("key", "value"))
+
     def write(self, messages: DataFrame) -> None:
         if self.format == "kafka":
             (
