@@ -90,6 +90,16 @@ def test_vocab_and_encoding(spark, sf001):
         assert all(i == 0 for i in tail)
 
 
+def test_long_words_are_encoded_and_empty_tokens_are_no_pieces(spark):
+    texts = spark.createDataFrame([("ab" * 5000,), ("a  b",), ("",)], "cleaned string")
+    vocab = build_vocab(texts.where("length(cleaned) < 10"), n=5)
+    ids = {r.piece: r.id for r in vocab.collect()}
+    assert set(ids) == {*SPECIALS, "a", "b"}
+    found = {r.cleaned: r.input_ids for r in encode_tokens(texts, vocab).collect()}
+    assert found["ab" * 5000] == [ids["[CLS]"], *[ids["a"], ids["b"]] * 31, ids["[SEP]"]]
+    assert found["a  b"][:5] == [ids["[CLS]"], ids["a"], ids["b"], ids["[SEP]"], 0]
+
+
 def test_label_texts_rules(spark, sf001):
     out = model_jobs.label_texts(spark, sf001).collect()
     assert len(out) == read_table(spark, sf001, "prediction_log").count()

@@ -8,9 +8,9 @@ import pytest
 
 from tonal.operators.opinions import mentioned_together, sentiment_shifts
 from tonal.operators.serving import mentions_in_window
-from tonal.plans import serving_jobs
+from tonal.plans import comment_jobs, report_jobs, serving_jobs
 from tonal.plans.keyword_jobs import counted_mentions
-from tonal.plans.common import processed_log
+from tonal.plans.common import processed_log, raw_comments
 from tonal.plans.serving_jobs import with_canonical
 
 REQUESTS = "request_id bigint, keyword string, minutes int, as_of double"
@@ -71,3 +71,23 @@ def test_windows_over_the_tables(spark, data_root, folder):
     assert all(r.positive + r.negative == r.num_samples_total and (r.percent_positive is None) == (r.num_samples_total == 0) for r in found)
     expected = counts_by_hand(serving_jobs.requests_with_canonical(spark, base).collect(), by_key)
     assert {r.request_id: (r.keyword, r.positive, r.num_samples_total) for r in found} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_examples_are_the_highest_scored_comments(spark, data_root, folder):
+    base, last = f"{data_root}/{folder}", {}
+    for r in raw_comments(spark, base).where("id IS NOT NULL").collect():
+        if r.id not in last or (r.offset, r.partition) > (last[r.id].offset, last[r.id].partition):
+            last[r.id] = r
+    by_key = {}
+    for r in comment_jobs.enrich_raw_topic(spark, base).where("id IS NOT NULL AND cleaned <> '' AND sentiment <> 0.5").collect():
+        of = last[r.id]
+        if (r.partition, r.offset) == (of.partition, of.offset):
+            for keyword in {n.strip().lower() for n in r.nouns.split(",")} - {""}:
+                by_key.setdefault((keyword, r.sentiment > 0.5), set()).add((of.score is None, -(of.score or 0), of.id))
+    expected = set()
+    for (keyword, positive), found in by_key.items():
+        for rank, (_, _, i) in enumerate(sorted(found)[:2], 1):
+            expected.add((keyword, positive, rank, i, last[i].score, last[i].subreddit, last[i].body))
+    got = report_jobs.keyword_example_comments(spark, base, k=2).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)

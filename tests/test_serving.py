@@ -44,8 +44,9 @@ def test_tolerant_decoding(spark):
         ("x", "x", 0, 0, 1001.0),
         ("Café", "cafe", 3, 12, 9000.5),
         ("y", "y", 1, -2, 1.5),
+        ("z", "z", 0, 0, 1.0),
     ]
-    assert sum(1 for r in rows if not r.kept) == 8
+    assert sum(1 for r in rows if not r.kept) == 7
 
 
 def test_latest_arrival_wins_and_spellings_overwrite(spark):

@@ -13,6 +13,7 @@ listed, else cut into the longest listed pieces, characters at worst), framed by
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -38,6 +39,7 @@ def build_vocab(cleaned: DataFrame, n: int = 30_000, column: str = "cleaned") ->
     )
     tokens = (
         text.select(F.explode(F.split("t", " ", -1)).alias("piece"))
+        .where(F.col("piece") != "")
         .groupBy("piece")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .orderBy(F.col("cnt").desc(), F.col("piece").asc())
@@ -56,12 +58,12 @@ def build_vocab(cleaned: DataFrame, n: int = 30_000, column: str = "cleaned") ->
 _ENCODERS: dict[str, object] = {}
 
 
-def _encoder(vocab: dict[str, int]):
+def _encoder(vocab: dict[str, int], longest_word: int):
     from tokenizers import Tokenizer
     from tokenizers.models import WordPiece
     from tokenizers.pre_tokenizers import WhitespaceSplit
 
-    tok = Tokenizer(WordPiece(vocab, unk_token="[UNK]", continuing_subword_prefix="", max_input_chars_per_word=100))
+    tok = Tokenizer(WordPiece(vocab, unk_token="[UNK]", continuing_subword_prefix="", max_input_chars_per_word=longest_word))
     tok.pre_tokenizer = WhitespaceSplit()
     return tok
 
@@ -74,14 +76,17 @@ def encode_tokens(df: DataFrame, vocab: DataFrame, column: str = "cleaned", out:
     key = uuid.uuid4().hex
     cls, sep, pad = pieces["[CLS]"], pieces["[SEP]"], pieces["[PAD]"]
     body = max_len - 2
+    # No id that is kept depends on what follows in a word beyond so many characters.
+    reach = body * max(map(len, pieces))
+    rest = re.compile(rf"(?<=\S{{{reach}}})\S+")
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _ENCODERS.get(key)
         if tok is None:
-            tok = _ENCODERS[key] = _encoder(shared.value)
+            tok = _ENCODERS[key] = _encoder(shared.value, reach)
         for s in batches:
-            texts = s.fillna("").tolist()
+            texts = [rest.sub("", text) if len(text) > reach else text for text in s.fillna("")]
             encoded = tok.encode_batch(texts, add_special_tokens=False) if texts else []
             rows = []
             for e in encoded:

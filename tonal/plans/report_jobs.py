@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..operators.enrich import enrich_comments
+from ..operators.keyed import latest_by_key
 from ..operators.keywords import distinct_keywords, with_percent
 from ..operators.opinions import mentioned_together, sentiment_shifts
 from ..session import run_folder
 from ..sources.sinks import read_back, write_table
-from .common import processed_log
+from ..sources.topics import METADATA_COLUMNS
+from .common import processed_log, raw_comments, text_steps
 from .keyword_jobs import (
     _KEYED_VIEW_SQL,
     DECODED_PROCESSED_MESSAGES_SQL,
@@ -81,6 +84,22 @@ def keyword_sentiment_shifts(spark: SparkSession, base: str) -> DataFrame:
     return sentiment_shifts(comments.withColumn("day", day))
 
 
+def keyword_example_comments(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The ``k`` highest-scored positive and negative comments of each keyword, in their last version and own words.
+
+    Comments are ranked without their texts, which are joined to the chosen ones only.
+    """
+    folder = run_folder(spark, "keyword_example_comments")
+    raw = raw_comments(spark, base).where(F.col("id").isNotNull())
+    write_table(latest_by_key(raw, ["id"], ["offset", "partition"], [*METADATA_COLUMNS, "body"]), folder)
+    latest = read_back(spark, folder)
+    enriched = enrich_comments(latest, text_steps(spark, base)).where((F.length("cleaned") > 0) & (F.col("sentiment") != 0.5))
+    mentions = enriched.select("id", "score", (F.col("sentiment") > 0.5).alias("positive"), F.explode(distinct_keywords()).alias("keyword"))
+    best = Window.partitionBy("keyword", "positive").orderBy(F.desc_nulls_last("score"), "id")
+    chosen = mentions.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return chosen.join(latest.select("id", "subreddit", "body"), "id").select("keyword", "positive", "rank", "id", "score", "subreddit", "body")
+
+
 # DuckDB reference SQL over the same tables, one view per table name.
 KEYWORD_SHARE_BY_SUBREDDIT_SQL = f"""
 SELECT subreddit, keyword, positive, total, {_percent_sql('positive', 'total')} AS percent_positive FROM (

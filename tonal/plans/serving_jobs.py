@@ -105,6 +105,7 @@ def _count_sql(name: str) -> str:
 
 _TS_SQL = f"""CASE WHEN json_type(o, '$.timestamp') IS NULL THEN epoch_us("timestamp") / 1000000.0
         WHEN json_type(o, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(o, '$.timestamp') AS DOUBLE)
+        WHEN json_type(o, '$.timestamp') = 'BOOLEAN' THEN CASE WHEN CAST(json_extract(o, '$.timestamp') AS BOOLEAN) THEN 1.0 ELSE 0.0 END
         WHEN json_type(o, '$.timestamp') = 'VARCHAR'
              AND regexp_full_match(json_extract_string(o, '$.timestamp'), '{_WS}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?{_WS}*')
         THEN TRY_CAST(regexp_replace(json_extract_string(o, '$.timestamp'), '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE) END"""

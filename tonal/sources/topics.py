@@ -123,12 +123,14 @@ def _count_field(v: Column, name: str) -> Column:
 
 
 def _ts_field(v: Column, name: str, message_ts: Column) -> Column:
-    """Missing -> the message time in epoch seconds; a number taken; a decimal-number string parsed."""
+    """Missing -> the message time in epoch seconds; a number taken; true/false -> 1.0/0.0; a decimal-number
+    string parsed."""
     t = field_type(v, name)
     s = F.try_variant_get(v, _path(name), "string")
     return (
         F.when(t.isNull(), F.unix_micros(message_ts) / F.lit(1_000_000.0))
         .when(is_number(t), F.try_variant_get(v, _path(name), "double"))
+        .when(t == "BOOLEAN", F.try_variant_get(v, _path(name), "boolean").cast("double"))
         .when((t == "STRING") & s.rlike(_NUM_TEXT), F.regexp_replace(s, _EDGE_WS, "").try_cast("double"))
     )
 
