@@ -15,18 +15,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from .grams import bounded_sample, gram_buckets
+from .grams import gram_buckets
 from .textbytes import TextSlice, text_slices
 
 #: Training texts per language, at most about this many.
 SAMPLE = 400
+#: Bytes of sampled text that are cut into pieces at a time.
+SAMPLE_SLICE = 64 << 20
 #: Bytes of text that are compared at a time; longer texts are scored in pieces and averaged.
 PIECE = 1_000
 SIZES = (1, 2, 3, 4)
 BITS = 18
-#: Distinct n-grams that the kernel looks at, and number of landmarks.
+#: Distinct n-grams that the kernel looks at, and number of landmarks; there are three for each language at least.
 VOCABULARY, LANDMARKS = 4_000, 300
 UNKNOWN = "und"
 
@@ -79,15 +81,19 @@ def train_language(sample: pa.Table, ridge: float = 1e-3) -> LanguageModel:
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros(1 << BITS, np.int16), np.zeros((1, 0), np.float32))
-    slices = [(text, cut(text)) for text in text_slices(sample["text"].combine_chunks(), 1 << 30)]
-    pieces, owner = slices[0][1]
     rng = np.random.default_rng(7)
-    labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()])[owner]
-    per_language = [rng.permutation(np.flatnonzero(labels == n))[: 2 * SAMPLE] for n in range(len(languages))]
-    chosen = rng.permutation(np.concatenate(per_language))
-    texts = [pieces.data[pieces.offsets[n] : pieces.offsets[n + 1]] for n in chosen]
+    known = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()])
+    texts, labels = [], []
+    for text in text_slices(sample["text"].combine_chunks(), SAMPLE_SLICE):
+        pieces, owner = cut(text)
+        of = known[text.first + owner]
+        for n in [n for lang in range(len(languages)) for n in rng.permutation(np.flatnonzero(of == lang))[: 2 * SAMPLE]]:
+            texts.append(pieces.data[pieces.offsets[n] : pieces.offsets[n + 1]].copy())
+            labels.append(of[n])
+    labels = np.array(labels)
+    chosen = rng.permutation(np.concatenate([rng.permutation(np.flatnonzero(labels == n))[: 2 * SAMPLE] for n in range(len(languages))]))
+    texts, labels = [texts[n] for n in chosen], labels[chosen]
     pieces = TextSlice(0, np.concatenate([[0], np.cumsum([len(t) for t in texts])]), np.concatenate(texts))
-    labels = labels[chosen]
 
     rows = np.repeat(np.arange(len(pieces)), np.diff(pieces.offsets))
     seen = np.zeros(1 << BITS, np.int64)
@@ -100,7 +106,7 @@ def train_language(sample: pa.Table, ridge: float = 1e-3) -> LanguageModel:
     slots[kept] = np.arange(1, len(kept) + 1)
 
     examples = normalised(presence(pieces, slots, len(kept) + 1)).astype(np.float64)
-    landmarks = examples[:LANDMARKS]
+    landmarks = examples[: max(LANDMARKS, 3 * len(languages))]
     kernel, within = examples @ landmarks.T, landmarks @ landmarks.T
     targets = (labels[:, None] == np.arange(len(languages))).astype(np.float64)
     balance = (1 / np.bincount(labels, minlength=len(languages)))[labels][:, None] * len(labels) / len(languages)
@@ -112,14 +118,13 @@ def train_language(sample: pa.Table, ridge: float = 1e-3) -> LanguageModel:
 def sample_languages(labelled: DataFrame) -> pa.Table:
     """A bounded sample of ``labelled (doc_id, text, lang)`` with about equally many texts per language."""
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"), "lang")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    parts = [bounded_sample(rows.where(F.col("lang") == lang), size, SAMPLE, "doc_id") for lang, size in sorted(sizes.items())]
-    if not parts:
-        return rows.limit(0).select("text", "lang").toArrow()
-    wanted = parts[0]
-    for part in parts[1:]:
-        wanted = wanted.union(part)
-    return wanted.select("text", "lang").toArrow()
+    sizes = rows.groupBy("lang").count().select("lang", (SAMPLE / F.col("count")).alias("share"))
+    # One scan for all languages: a text is taken by a hash of its id, with the chance that its language needs.
+    # The sizes have a row per language.
+    chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    wanted = rows.join(F.broadcast(sizes), "lang").where(chance < F.col("share"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text")))
+    return wanted.withColumn("turn", turn).where(F.col("turn") <= 2 * SAMPLE).select("text", "lang").toArrow()
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
