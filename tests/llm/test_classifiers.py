@@ -44,7 +44,7 @@ def test_language_of_unseen_texts(spark):
     rows = [(i, text(rng, lang, rng.choice([3, 30, 900])), lang) for i, lang in enumerate(rng.choices(list(SYLLABLES), [8, 1, 1], k=900))]
     docs = spark.createDataFrame(rows + [(*row, None) for row in ODD], "doc_id long, text string, lang string")
     model = train_language(sample_languages(docs.where("doc_id < 600")))
-    found = {r.doc_id: (r.lang_pred, r.score) for r in predict_language(docs, model).collect()}
+    found = {r.doc_id: (r.lang_pred, r.score) for r in predict_language(docs.selectExpr("*", "1 AS _text", "2 AS _lang"), model).collect()}
     assert sum(found[i][0] == lang for i, _, lang in rows[600:]) >= 0.97 * len(rows[600:])
     assert [found[i][0] for i in (9001, 9002, 9003)] == [UNKNOWN] * 3
     assert all(0 <= score <= 1 for _, score in found.values())

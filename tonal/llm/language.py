@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from .grams import gram_buckets
+from .stored import unused_name
 from .textbytes import TextSlice, text_slices
 
 #: Training texts per language, at most about this many.
@@ -134,26 +135,27 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    letters, lang, score = (unused_name(docs) + end for end in ("letters", "lang", "score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             names, scores = [], []
-            for text in text_slices(batch["_text"]):
+            for text in text_slices(batch.columns[-1]):
                 found = known.score(text) if known.languages else np.zeros((len(text), 1))
                 best = found.argmax(1)
                 names += [known.languages[n] if known.languages else None for n in best]
                 scores.append(np.clip(found[np.arange(len(text)), best], 0, 1))
             columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "_lang", "_score"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], lang, score])
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     text = F.col("text").cast("string")
-    rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_letters"), text.alias("_text"))
-    found = rows.mapInArrow(predict, rows.drop("_text").schema.add("_lang", "string").add("_score", "double"))
-    clear = F.col("_letters") & F.col("_lang").isNotNull()
+    rows = docs.select(*(F.col(f"`{c}`") for c in kept), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias(letters), text.alias(lang))
+    found = rows.mapInArrow(predict, rows.drop(lang).schema.add(lang, "string").add(score, "double"))
+    clear = F.col(letters) & F.col(lang).isNotNull()
     return found.select(
         *(F.col(f"`{c}`") for c in kept),
-        F.when(clear, F.col("_lang")).otherwise(UNKNOWN).alias("lang_pred"),
-        F.when(clear, F.col("_score")).otherwise(0.0).alias("score"),
+        F.when(clear, F.col(lang)).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(clear, F.col(score)).otherwise(0.0).alias("score"),
     )
