@@ -3,7 +3,9 @@
 import random
 import re
 
-from tonal.llm.jaccard_join import similar_documents
+import numpy as np
+
+from tonal.llm.jaccard_join import _sketch, likely_pairs, similar_documents
 
 
 def shingles(text):
@@ -60,3 +62,25 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(tuple(r) for r in similar_documents(docs).collect()) == [(1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3), (3, 0, 3)]
     assert similar_documents(docs.limit(0)).collect() == []
+
+
+def test_sketches_rule_out_unlike_pairs_and_no_similar_one(spark):
+    """Whole sets are only read for pairs that the sketches leave."""
+    rng = np.random.default_rng(3)
+    nodes, pairs, similar = [], [], set()
+    for i in range(300):
+        common, own_a, own_b = rng.integers(1, 200), rng.integers(0, 60), rng.integers(0, 60)
+        grams = rng.integers(0, 2**64, common + own_a + own_b, np.uint64)
+        a, b = grams[: common + own_a], np.concatenate((grams[:common], grams[common + own_a :]))
+        nodes += [(2 * i, len(a), bytearray(_sketch(a))), (2 * i + 1, len(b), bytearray(_sketch(b)))]
+        pairs.append((2 * i, 2 * i + 1))
+        if 100 * common >= 75 * len(grams):
+            similar.add(pairs[-1])
+    sizes = [size for _, size, _ in nodes]
+    unlike = [(a, b) for a in range(0, 600, 2) for b in range(a + 2, 600, 50) if 100 * min(sizes[a], sizes[b]) >= 75 * max(sizes[a], sizes[b]) > 2000]
+    left = likely_pairs(
+        spark.createDataFrame(nodes, "node long, n_shingles long, sketch binary"), spark.createDataFrame(pairs + unlike, "a long, b long"), 75
+    )
+    left = {tuple(r) for r in left.collect()}
+    assert similar and similar <= left
+    assert len(left & set(unlike)) < len(unlike) / 50

@@ -18,6 +18,10 @@ The work runs in these steps, none of which gathers a group of similar documents
    which joins most groups of copies with one comparison per member.
 4. Nodes of different groups that still share enough prefix n-grams are verified pair by pair, so no
    link between groups is lost. Similar nodes of a group are first compared as one.
+
+Before two nodes are verified on their whole sets, their sketches are compared: a bit or two per n-gram,
+which rule out nearly all pairs that are not similar and never one that is. Steps that shuffle much data
+take the keys in turns, so that less of it is on disk at a time.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .components import connected_components
-from .stored import discard, stored
+from .stored import discard, stored, stored_in_turn
 from .textbytes import find_words, mix, shingles_of, text_slices, windows
 
 #: Words in an n-gram.
@@ -44,11 +48,15 @@ LEAST_FREQUENT = 12
 MATCHES = (1, 2, 4, 8, 16)
 #: Documents of a frequent n-gram that one task should meet at most.
 SALT_ROWS = 20_000
+#: Turns in which a step with a large shuffle takes its keys.
+TURNS = 2
+#: Least number of bits in a sketch.
+SKETCH_BITS = 64
 
 #: Columns that tell how many prefix n-grams two nodes must share.
 SIZES = ("a_n_shingles", "b_n_shingles", "a_matches", "b_matches")
 
-SIGNED = "doc_id long, n_shingles long, node long, matches int, tokens array<struct<token:long,salt:int>>"
+SIGNED = "doc_id long, n_shingles long, node long, matches int, sketch binary, tokens array<struct<token:long,salt:int>>"
 
 
 def _sets(text, size: int) -> Iterator[np.ndarray]:
@@ -116,19 +124,38 @@ def _prefix(grams: np.ndarray, seen: np.ndarray, threshold: int) -> tuple[np.nda
     return order[: spare + matches], matches
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """For each of a power of two of places, at least one per n-gram, whether an odd number of n-grams falls on it."""
+    bits = max(SKETCH_BITS, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two sets holds, from their sketches.
+
+    The larger sketch is folded to the size of the other.
+    """
+    x, y = sorted((np.frombuffer(sketch, np.uint8) for sketch in (a, b)), key=len)
+    if len(x) < len(y):
+        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sign(batches: Iterator[pa.RecordBatch], size: int, threshold: int, frequent) -> Iterator[pa.RecordBatch]:
-    """Set size, node and prefix of each document; only the first of equal sets in a task has a prefix."""
+    """Set size, node, sketch and prefix of each document; only the first of equal sets in a task has the last two."""
     tokens, counts = frequent.value
     known: set[int] = set()
     for batch in batches:
         for text in text_slices(batch.column(1)):
-            sizes, nodes, asked, lengths, prefixes, salts = [], [], [], [], [], []
+            sizes, nodes, asked, sketches, lengths, prefixes, salts = [], [], [], [], [], [], []
             for grams in _sets(text, size):
                 node = int(mix(np.bitwise_xor.reduce(mix(grams), keepdims=True) + np.uint64(len(grams)))[0]) if len(grams) else 0
                 sizes.append(len(grams))
                 nodes.append(node)
                 if not len(grams) or node in known:
                     asked.append(0)
+                    sketches.append(None)
                     lengths.append(0)
                     continue
                 known.add(node)
@@ -138,6 +165,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, threshold: int, frequent
                     seen = np.where(tokens[at] == grams, counts[at], 0)
                 chosen, matches = _prefix(grams, seen, threshold)
                 asked.append(matches)
+                sketches.append(_sketch(grams))
                 lengths.append(len(chosen))
                 prefixes.append(grams[chosen])
                 shares = seen[chosen] // SALT_ROWS + 1
@@ -152,18 +180,24 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, threshold: int, frequent
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(nodes, np.uint64).view(np.int64)),
                     pa.array(asked, pa.int32()),
+                    pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(offsets, pairs),
                 ],
-                ["doc_id", "n_shingles", "node", "matches", "tokens"],
+                ["doc_id", "n_shingles", "node", "matches", "sketch", "tokens"],
             )
 
 
-def shared_ngrams(signed: DataFrame) -> DataFrame:
-    """Prefix n-grams that two nodes share, a row per n-gram and node: ``token, node, n_shingles, matches``.
+def _in_turn(key: str, turn: int) -> Column:
+    """Whether a row's turn has come."""
+    return F.pmod(F.xxhash64(key), F.lit(TURNS)) == turn
+
+
+def shared_ngrams(signed: DataFrame, turn: int) -> DataFrame:
+    """Prefix n-grams of a turn that two nodes share, a row per n-gram and node: ``token, node, n_shingles, matches``.
 
     A frequent n-gram is dealt over several tasks and kept without looking for its second node.
     """
-    postings = signed.select("node", "n_shingles", "matches", F.inline("tokens")).repartition("token", "salt")
+    postings = signed.select("node", "n_shingles", "matches", F.inline("tokens")).where(_in_turn("token", turn)).repartition("token", "salt")
     run = Window.partitionBy("token", "salt")
     spread = postings.select("*", F.min("node").over(run).alias("least"), F.max("node").over(run).alias("most"))
     return spread.where("least <> most OR salt > 0").select("token", "node", "n_shingles", "matches").distinct()
@@ -199,31 +233,59 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
 
-def verified(texts: DataFrame, signed: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
+def _likely(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = (batch[c].to_pylist() for c in ("size_a", "size_b", "sketch_a", "sketch_b"))
+        # Sets of m n-grams together that differ in d of them have the similarity (m - d) / (m + d).
+        may = [100 * (x + y - (d := _least_difference(a, b))) >= threshold * (x + y + d) for x, y, a, b in zip(*sides, strict=True)]
+        yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+
+def likely_pairs(nodes: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches allow the threshold."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.mapInArrow(lambda batches: _likely(batches, threshold), "a long, b long")
+
+
+def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table. Deletes ``pairs``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in text_slices(batch.column(1)):
+            for text in text_slices(batch["text"]):
                 grams = pa.array([found.tobytes() for found in _sets(text, size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(text.first, len(text)), grams], ["node", "grams"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = signed.where("matches > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node")
-    found = texts.join(holders, "doc_id").select("node", "text").mapInArrow(sets, "node long, grams binary")
-    found = stored(found, "ngram-sets")
-    of_a, of_b = (found.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    both = pairs.select("a", "b").join(of_a, "a").join(of_b, "b")
-    links = stored(both.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long"), "similar-nodes")
-    discard(found)
+                rows = batch.select(["node", "is_a", "is_b"]).slice(text.first, len(text))
+                yield pa.RecordBatch.from_arrays([*rows.columns, grams], ["node", "is_a", "is_b", "grams"])
+
+    likely = stored(likely_pairs(nodes, pairs, threshold), "likely-pairs")
     discard(pairs)
+    ends = likely.select(F.explode(F.array(*(F.struct(F.col(s).alias("node"), F.lit(s).alias("side")) for s in "ab"))).alias("end")).select("end.*")
+    wanted = ends.groupBy("node").agg(F.bool_or(F.col("side") == "a").alias("is_a"), F.bool_or(F.col("side") == "b").alias("is_b"))
+    holders = stored(nodes.select("node", "doc_id").join(wanted, "node"), "set-holders")
+    found = stored_in_turn(
+        (
+            texts.where(_in_turn("doc_id", turn)).join(holders, "doc_id").select("node", "is_a", "is_b", "text")
+            .mapInArrow(sets, "node long, is_a boolean, is_b boolean, grams binary")
+            for turn in range(TURNS)
+        ),
+        "ngram-sets",
+    )
+    of_a, of_b = (found.where(f"is_{side}").select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
+    both = (likely.where(_in_turn("a", turn)).join(of_a.where(_in_turn("a", turn)), "a").join(of_b, "b") for turn in range(TURNS))
+    links = stored_in_turn((rows.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long") for rows in both), "similar-nodes")
+    for table in (found, holders, likely):
+        discard(table)
     return links
 
 
-def _meetings(rows: DataFrame, threshold: int) -> DataFrame:
-    """A row per n-gram of ``rows`` and two of its holders ``a, b`` in different groups, if their sizes allow a link."""
+def _meetings(rows: DataFrame, threshold: int, turn: int) -> DataFrame:
+    """A row per n-gram of ``rows`` and two of its holders ``a, b`` in different groups, if their sizes allow a link.
+
+    A turn has all meetings of its holders ``a``.
+    """
     a, b = (rows.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n_shingles", "matches", "part"))) for side in "ab")
-    met = a.join(b, "token").where("a_node < b_node AND a_part <> b_part").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
+    met = a.where(_in_turn("a_node", turn)).join(b, "token").where("a_node < b_node AND a_part <> b_part").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
     return met.select("token", F.col("a_node").alias("a"), F.col("b_node").alias("b"), *SIZES)
 
 
@@ -251,15 +313,19 @@ def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> Data
     rows = grouped.join(mixed, "token").withColumn("kin", F.xxhash64("part", "n_shingles", "matches"))
     rows = stored(rows, "mixed-ngrams")
 
-    kin = rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "part").distinct()
-    met = _meetings(kin, threshold)
-    close = stored(_sharing_enough(met, threshold), "close-kin")
-    met = met.join(close, ["a", "b"], "left_semi").withColumnsRenamed({"a": "a_kin", "b": "b_kin"})
-    for side in "ab":
-        met = met.join(rows.select("token", F.col("kin").alias(f"{side}_kin"), F.col("node").alias(side)), ["token", f"{side}_kin"])
-    pairs = stored(_sharing_enough(met, threshold), "crossing-pairs")
-    discard(rows)
-    discard(close)
+    kin = stored(rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "part").distinct(), "kin-ngrams")
+    close = stored_in_turn((_sharing_enough(_meetings(kin, threshold, turn), threshold) for turn in range(TURNS)), "close-kin")
+
+    def of_close_kin(turn: int) -> DataFrame:
+        met = _meetings(kin, threshold, turn).join(close.where(_in_turn("a", turn)), ["a", "b"], "left_semi")
+        met = met.withColumnsRenamed({"a": "a_kin", "b": "b_kin"})
+        for side in "ab":
+            met = met.join(rows.select("token", F.col("kin").alias(f"{side}_kin"), F.col("node").alias(side)), ["token", f"{side}_kin"])
+        return _sharing_enough(met, threshold)
+
+    pairs = stored_in_turn((of_close_kin(turn) for turn in range(TURNS)), "crossing-pairs")
+    for table in (rows, kin, close):
+        discard(table)
     return pairs
 
 
@@ -275,16 +341,21 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(texts.select("text"), size))
     signed = stored(texts.mapInArrow(lambda batches: _sign(batches, size, threshold, frequent), SIGNED), "ngram-prefixes")
-    shared = stored(shared_ngrams(signed.where("matches > 0")), "shared-ngrams")
+    shared = stored_in_turn((shared_ngrams(signed.where("matches > 0"), turn) for turn in range(TURNS)), "shared-ngrams")
+    members = stored(signed.select("doc_id", "n_shingles", "node"), "document-nodes")
+    firsts = signed.where("matches > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    nodes = stored(firsts, "nodes")
+    discard(signed)
 
-    links = verified(texts, signed, stored(leader_pairs(shared, threshold), "leader-pairs"), size, threshold)
+    links = verified(texts, nodes, stored(leader_pairs(shared, threshold), "leader-pairs"), size, threshold)
     crossing = crossing_pairs(shared, connected_components(links), threshold)
     discard(shared)
     if not crossing.isEmpty():
-        links = links.union(verified(texts, signed, crossing, size, threshold))
+        links = links.union(verified(texts, nodes, crossing, size, threshold))
+    discard(nodes)
     groups = connected_components(links).withColumnRenamed("vertex", "node")
 
-    members = signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    members = members.join(groups, "node", "left")
     members = stored(members.withColumn("part", F.coalesce("component", "node")).select("doc_id", "n_shingles", "part"), "group-members")
     heads = stored(members.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("head")), "group-heads")
     full = members.where("n_shingles > 0").join(heads, "part").select("doc_id", "n_shingles", F.col("head").alias("component_id"))
