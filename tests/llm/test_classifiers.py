@@ -39,6 +39,16 @@ def test_toxicity_without_training_rows(spark):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
+def test_texts_are_sent_to_python_once(spark):
+    """A second copy of the texts of a batch would double the memory of a task."""
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    scored = score_toxicity(docs, train_from_labels(docs, labels))
+    sent = scored._jdf.queryExecution().analyzed().children().head().output()
+    assert sent.size() == 2
+    assert scored.columns == ["doc_id", "text", "toxicity"]
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(4)
     rows = [(i, text(rng, lang, rng.choice([3, 30, 900])), lang) for i, lang in enumerate(rng.choices(list(SYLLABLES), [8, 1, 1], k=900))]

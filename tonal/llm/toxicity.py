@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from .grams import bounded_sample, gram_buckets
 from .stored import discard, stored, unused_name
@@ -157,16 +157,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
     Texts of any length are read whole, repeated rows get equal scores, and a column of the name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != column))
+    schema, width = T.StructType([*rows.schema, T.StructField(column, T.DoubleType())]), len(rows.columns)
+    # Texts are most of a row, so they are sent once: as the column that stays, if it is one of strings.
+    place = rows.dtypes.index(("text", "string")) if ("text", "string") in rows.dtypes else width
+    if place == width:
+        rows = docs.select(*(F.col(f"`{c}`") for c in rows.columns), F.col("text").cast("string").alias(unused_name(docs)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(text) for text in text_slices(batch.columns[-1], SLICE_BYTES)]
-            columns = [*batch.columns[:-1], pa.array(np.concatenate(scores) if scores else [], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], column])
+            scores = [shared.value.score(text) for text in text_slices(batch.columns[place], SLICE_BYTES)]
+            columns = [*batch.columns[:width], pa.array(np.concatenate(scores) if scores else [], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:width], column])
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != column]
-    rows = docs.select(*kept, F.col("text").cast("string").alias(unused_name(docs)))
-    schema = rows.select(*kept).schema.add(column, "double")
     return rows.mapInArrow(score, schema)
 
 
