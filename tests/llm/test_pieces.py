@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -43,6 +45,17 @@ def test_every_row_has_its_ids_and_its_text_back(spark, library):
     assert pieces.encode_texts(docs.limit(0), PATH).collect() == []
 
 
+def test_decoding_needs_no_encoder(library, monkeypatch):
+    monkeypatch.setattr(pieces, "encoder", None)
+    ids = library.encode("Some words", add_eos=True)
+    assert pieces._decode(pd.Series([np.array(ids), None]), PATH).tolist() == ["Some words", None]
+
+
+def test_tasks_run_one_python_process_at_a_time(spark, sf001):
+    plan = encode_and_decode_pieces(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
 def test_checksums_of_a_table(spark, sf001, library):
     found = {r.doc_id: r for r in encode_and_decode_pieces(spark, sf001).collect()}
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()

@@ -22,6 +22,7 @@ from . import (
     token_files,
     toxicity,
 )
+from .stored import stored
 
 
 def _fold(folds: int) -> Column:
@@ -102,10 +103,12 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Checksums of the piece ids of every document and of the text decoded from them.
 
+    The ids are stored before they are decoded. In one pass every task would run a second Python process,
+    and each of them would come to hold an encoder.
     ``model`` is the path of a ``sentencepiece`` file, by default one in the folder ``TOKENIZER_DIR``.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), model)
+    encoded = stored(pieces.encode_texts(read_table(spark, folder, "documents"), model), "piece-ids")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

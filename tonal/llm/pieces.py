@@ -170,6 +170,12 @@ class PieceEncoder(dict):
 encoder = lru_cache(1)(PieceEncoder)
 
 
+@lru_cache(1)
+def library(path: str) -> SentencePieceProcessor:
+    """The library's own model, all that decoding needs: an encoder takes many times its memory."""
+    return SentencePieceProcessor(model_file=path)
+
+
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     known = encoder(path)
     for batch in batches:
@@ -193,7 +199,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
 
 
 def _decode(rows: pd.Series, path: str) -> pd.Series:
-    return rows.map(lambda row: encoder(path).library.decode(row.tolist()), na_action="ignore")
+    return rows.map(lambda row: library(path).decode(row.tolist()), na_action="ignore")
 
 
 def decoded(ids: Column | str, path: str) -> Column:
