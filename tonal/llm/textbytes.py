@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: Bytes whose hashes are worked out together; each takes dozens of bytes of memory meanwhile.
+HASHED_BYTES = 1 << 16
 
 _random = np.random.default_rng(20_240_611)
 BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -103,8 +105,15 @@ def find_words(text: TextSlice, codes: np.ndarray = FOLDED_CODES) -> Words:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """A 64-bit hash of each span; spans are in order and do not overlap."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        end = max(int(np.searchsorted(ends, starts[first] + HASHED_BYTES, "right")), first + 1)
+        hashes[first:end] = _hash_part(data, starts[first:end], ends[first:end], codes)
+        first = end
+    return hashes
+
+
+def _hash_part(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     lengths = ends - starts
     total = np.cumsum(lengths)
     within = np.arange(total[-1]) - np.repeat(total - lengths, lengths)

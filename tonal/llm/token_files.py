@@ -14,8 +14,10 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
@@ -53,16 +55,21 @@ class TextEncoder:
             encoded = [[*ids, END_ID] for ids in self._ids(rows)]
             return np.array([i for ids in encoded for i in ids], self.type), np.array([len(ids) for ids in encoded])
         words = find_words(text, BYTE_CODES)
-        hashes, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        place, hashes = pd.factorize(words.hashes)
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(place), prepend=-1))
         keys = hashes.tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [n for n, key in enumerate(keys) if key not in self.known]
+        encoded = list(map(self.known.get, keys))
+        new = [n for n, ids in enumerate(encoded) if ids is None]
         data = text.data.tobytes()
         spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-        for n, ids in zip(new, self._ids([data[a:b].decode() for a, b in spans]), strict=True):
-            self.known[keys[n]] = np.array(ids, self.type).tobytes()
-        encoded = [*map(self.known.__getitem__, keys), np.array([END_ID], self.type).tobytes()]
+        found = self._ids([data[a:b].decode() for a, b in spans])
+        joined = np.fromiter(chain.from_iterable(found), self.type).tobytes()
+        cuts = (np.cumsum([0, *map(len, found)]) * self.type.itemsize).tolist()
+        for n, a, b in zip(new, cuts[:-1], cuts[1:], strict=True):
+            encoded[n] = self.known[keys[n]] = joined[a:b]
+        encoded.append(np.array([END_ID], self.type).tobytes())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.type.itemsize
         flat = np.frombuffer(b"".join(encoded), self.type)
 
