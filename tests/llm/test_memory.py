@@ -6,6 +6,18 @@ import numpy as np
 import pyarrow as pa
 
 from tonal.llm import textbytes
+from tonal.llm.stored import BATCH_BYTES, stored
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('some words ', 500) AS text")
+    found = stored(texts.mapInArrow(sizes, "rows long, bytes long"), "batch-sizes").collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r.bytes for r in found) < 1.1 * BATCH_BYTES
 
 
 def test_words_have_the_same_hashes_in_parts(monkeypatch):

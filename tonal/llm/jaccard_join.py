@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .components import connected_components
-from .stored import discard, stored, stored_in_turn
+from .stored import discard, sparing, stored, stored_in_turn
 from .textbytes import find_words, mix, shingles_of, text_slices, windows
 
 #: Words in an n-gram.
@@ -101,7 +101,8 @@ def frequent_ngrams(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     """
     least = max(LEAST_FREQUENT, FREQUENT_SHARE * texts.count())
     counted = texts.mapInArrow(lambda batches: _count_frequent(batches, size), "token long, seen long")
-    found = counted.groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least).toArrow()
+    with sparing(texts.sparkSession):
+        found = counted.groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= least).toArrow()
     tokens = found["token"].to_numpy().view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], found["seen"].to_numpy()[order]
