@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tonal.llm import textbytes
+from tonal.llm.jaccard_join import likely_pairs
 from tonal.llm.stored import BATCH_BYTES, stored
 
 
@@ -35,3 +36,10 @@ def test_hashing_words_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 5 * len(text.data)
+
+
+def test_small_tables_of_documents_are_joined_like_large_ones(spark):
+    nodes = spark.createDataFrame([(n, 9, b"12345678") for n in range(3)], "node long, n_shingles long, sketch binary")
+    pairs = likely_pairs(nodes, spark.createDataFrame([(0, 1)], "a long, b long"), 75)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]

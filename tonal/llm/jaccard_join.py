@@ -245,12 +245,16 @@ def _likely(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
 def likely_pairs(nodes: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches allow the threshold."""
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+        sketches = nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.hint("merge").join(sketches, side)
     return pairs.mapInArrow(lambda batches: _likely(batches, threshold), "a long, b long")
 
 
 def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table. Deletes ``pairs``."""
+    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table. Deletes ``pairs``.
+
+    All these tables grow with the documents, so none is broadcast, however few rows it has.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,17 +267,17 @@ def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, th
     discard(pairs)
     ends = likely.select(F.explode(F.array(*(F.struct(F.col(s).alias("node"), F.lit(s).alias("side")) for s in "ab"))).alias("end")).select("end.*")
     wanted = ends.groupBy("node").agg(F.bool_or(F.col("side") == "a").alias("is_a"), F.bool_or(F.col("side") == "b").alias("is_b"))
-    holders = stored(nodes.select("node", "doc_id").join(wanted, "node"), "set-holders")
+    holders = stored(nodes.select("node", "doc_id").join(wanted.hint("merge"), "node"), "set-holders")
     found = stored_in_turn(
         (
-            texts.where(_in_turn("doc_id", turn)).join(holders, "doc_id").select("node", "is_a", "is_b", "text")
+            texts.where(_in_turn("doc_id", turn)).join(holders.hint("merge"), "doc_id").select("node", "is_a", "is_b", "text")
             .mapInArrow(sets, "node long, is_a boolean, is_b boolean, grams binary")
             for turn in range(TURNS)
         ),
         "ngram-sets",
     )
     of_a, of_b = (found.where(f"is_{side}").select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    both = (likely.where(_in_turn("a", turn)).join(of_a.where(_in_turn("a", turn)), "a").join(of_b, "b") for turn in range(TURNS))
+    both = (likely.where(_in_turn("a", turn)).hint("merge").join(of_a.where(_in_turn("a", turn)), "a").hint("merge").join(of_b, "b") for turn in range(TURNS))
     links = stored_in_turn((rows.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long") for rows in both), "similar-nodes")
     for table in (found, holders, likely):
         discard(table)
