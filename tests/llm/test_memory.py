@@ -8,6 +8,7 @@ import pyarrow as pa
 from tonal.llm import textbytes
 from tonal.llm.jaccard_join import likely_pairs
 from tonal.llm.stored import BATCH_BYTES, stored
+from tonal.llm.suffix_dedup import _entries
 
 
 def test_long_texts_reach_python_a_few_at_a_time(spark):
@@ -38,6 +39,19 @@ def test_hashing_words_takes_little_memory():
     assert peak < 5 * len(text.data)
 
 
+def test_seeking_anchors_takes_little_memory():
+    size = 2 << 20
+    data = np.random.default_rng(5).integers(97, 123, size, dtype=np.uint8).tobytes()
+    for texts in ([data], [data[at : at + 1000] for at in range(0, size, 1000)]):
+        numbers = pa.array(range(len(texts)))
+        batch = pa.RecordBatch.from_arrays([numbers, numbers, numbers, pa.array(texts)], ["row", "base", "copies", "bytes"])
+        tracemalloc.start()
+        assert sum(found.num_rows for found in _entries([batch], 64)) > len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 20 * size
+
+
 def test_small_tables_of_documents_are_joined_like_large_ones(spark):
     nodes = spark.createDataFrame([(n, 9, b"12345678") for n in range(3)], "node long, n_shingles long, sketch binary")
     pairs = likely_pairs(nodes, spark.createDataFrame([(0, 1)], "a long, b long"), 75)

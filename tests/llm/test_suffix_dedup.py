@@ -60,3 +60,9 @@ def test_repeated_rows_and_empty_table(spark):
     results = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect())
     assert results == {(7, 250, 250, 1): 2, (None, 0, 0, 0): 1, (8, 199, 0, 0): 1}
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_long_repeats_inside_a_long_text(spark):
+    passage = "".join(random.Random(8).choices("abcdefgh", k=600_000))
+    docs = spark.createDataFrame([(1, f"{passage}#{passage}"), (2, passage[1000:1300])], "doc_id long, text string")
+    assert found(docs) == [(1, 1_200_001, 1_200_000, 2, b"#"), (2, 300, 300, 1, b"")]

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .anchors import RollingHash, find_anchors
 from .stored import discard, stored
-from .textbytes import text_slices
+from .textbytes import TextSlice, text_slices
 
 #: Length in bytes of the repeated strings to remove.
 WINDOW = 200
@@ -35,15 +35,31 @@ WINDOW = 200
 GRAMS = (64, 160, WINDOW)
 #: Batches in which a whole table enters the index.
 BATCHES = 4
+#: Bytes whose anchors are sought together; each takes dozens of bytes of memory meanwhile.
+PART_BYTES = 1 << 18
 
 ENTRY = "key long, windows long, copies long, row long, base long, start long, count long"
 
 
+def _parts(column: pa.Array) -> Iterator[tuple[TextSlice, int]]:
+    """Short texts together and long ones in parts, with the place in the text where a part begins.
+
+    Parts overlap, so each window of a text is in exactly one of them.
+    """
+    for text in text_slices(column, PART_BYTES):
+        if len(text) > 1:
+            yield text, 0
+            continue
+        for at in range(0, max(len(text.data) - WINDOW + 1, 0), PART_BYTES):
+            data = text.data[at : at + PART_BYTES + WINDOW - 1]
+            yield TextSlice(text.first, np.array([0, len(data)]), data), at
+
+
 def _entries(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
     """Anchors of each row of ``row, base, copies, bytes``; positions count from ``base``."""
     for batch in batches:
         row, base, copies = (batch.column(i).to_numpy() for i in range(3))
-        for text in text_slices(batch.column(3)):
+        for text, at in _parts(batch.column(3)):
             if len(text.data) < WINDOW:
                 continue
             rolling = RollingHash(text.data)
@@ -52,7 +68,7 @@ def _entries(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.Record
             whole = rolling(found.start, found.start + found.count + WINDOW - 1) + (found.position - found.start).astype(np.uint64)
             of = found.row + text.first
             columns = [hashes[found.position].view(np.int64), whole.view(np.int64), copies[of], row[of], base[of]]
-            columns += [found.start - text.offsets[found.row] + base[of], found.count]
+            columns += [found.start - text.offsets[found.row] + base[of] + at, found.count]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "windows", "copies", "row", "base", "start", "count"])
 
 
