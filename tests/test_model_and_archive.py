@@ -1,9 +1,11 @@
 import json
+import re
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tonal.model import classifier
@@ -163,3 +165,16 @@ def test_backfill_is_idempotent(spark, sf001):
     assert first.select(cols).exceptAll(second.select(cols)).count() == 0
     assert second.select(cols).exceptAll(first.select(cols)).count() == 0
     assert first.groupBy("id").count().where("count > 1").count() == 0
+
+
+def test_training_passes_read_hashed_texts(spark, tmp_path, monkeypatch):
+    read, fit = [], LogisticRegression.fit
+
+    def seen(self, rows):
+        read.extend(re.findall(r"InMemoryTableScan \[(.*?)\]", rows._jdf.queryExecution().executedPlan().toString()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", seen)
+    rows = [(str(n), "good day" if n % 2 else "bad day", n % 2 * 0.8 + 0.1) for n in range(60)]
+    classifier.train_and_save(spark.createDataFrame(rows, "id string, cleaned string, sentiment double"), str(tmp_path))
+    assert read and all("__features" in columns and "cleaned" not in columns for columns in read)

@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -49,41 +49,43 @@ def training_examples(trainable: DataFrame) -> DataFrame:
     )
 
 
-def _stages(reg_param: float, max_iter: int):
-    return [
+def _feature_steps() -> PipelineModel:
+    """From ``cleaned`` to ``__features``; nothing here is learned."""
+    return PipelineModel([
         SQLTransformer(statement="SELECT *, split(cleaned, ' ') AS __tokens FROM __THIS__"),
         NGram(n=2, inputCol="__tokens", outputCol="__bigrams"),
         SQLTransformer(statement="SELECT *, concat(__tokens, __bigrams) AS __terms FROM __THIS__"),
         HashingTF(inputCol="__terms", outputCol="__features", numFeatures=NUM_FEATURES),
-        LogisticRegression(
-            featuresCol="__features",
-            labelCol="__class",
-            weightCol="__weight",
-            predictionCol="__prediction",
-            probabilityCol="__probability",
-            rawPredictionCol="__raw",
-            regParam=reg_param,
-            maxIter=max_iter,
-            standardization=False,
-        ),
-    ]
-
-
-def soft_label_rows(examples: DataFrame, text: str = "cleaned", label: str = "sentiment") -> DataFrame:
+    ])
+
+
+def soft_label_rows(examples: DataFrame, label: str = "sentiment") -> DataFrame:
     """Each example twice: class 1 weighted by the label, class 0 by its complement."""
-    pos = examples.select(F.col(text).alias("cleaned"), F.lit(1.0).alias("__class"), F.col(label).alias("__weight"))
+    pos = examples.select("__features", F.lit(1.0).alias("__class"), F.col(label).alias("__weight"))
     neg = examples.select(
-        F.col(text).alias("cleaned"), F.lit(0.0).alias("__class"), (F.lit(1.0) - F.col(label)).alias("__weight")
+        "__features", F.lit(0.0).alias("__class"), (F.lit(1.0) - F.col(label)).alias("__weight")
     )
     return pos.unionByName(neg).where(F.col("__weight") > 0)
 
 
-def fit(trainable: DataFrame, reg_param: float = 1e-4, max_iter: int = 50) -> PipelineModel:
-    return Pipeline(stages=_stages(reg_param, max_iter)).fit(soft_label_rows(trainable))
+def fit(examples: DataFrame, reg_param: float = 1e-4, max_iter: int = 50) -> PipelineModel:
+    """A model of texts, learned from the ``__features`` and ``sentiment`` of examples."""
+    regression = LogisticRegression(
+        featuresCol="__features",
+        labelCol="__class",
+        weightCol="__weight",
+        predictionCol="__prediction",
+        probabilityCol="__probability",
+        rawPredictionCol="__raw",
+        regParam=reg_param,
+        maxIter=max_iter,
+        standardization=False,
+    )
+    return PipelineModel([*_feature_steps().stages, regression.fit(soft_label_rows(examples))])
 
 
 def score(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:
-    """Add the probability of positive; ``df`` needs a ``cleaned`` column. Row-local, so it also
+    """Add the probability of positive; ``df`` needs the column that the model starts from. Row-local, so it also
     runs on streaming DataFrames."""
     cols = df.columns
     scored = model.transform(df)
@@ -102,10 +104,11 @@ class TrainingResult:
 def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, max_iter: int = 50) -> TrainingResult:
     """Fit on the training side, measure on the held-out side, save, and record a version."""
     spark = trainable.sparkSession
-    # Fitting passes over the rows several times; decode them once (spilling to disk if large).
+    # Fitting passes over the rows several times; decode and hash them once (spilling to disk if large).
     data = (
-        trainable.select("id", "cleaned", "sentiment")
-        .withColumn("__holdout", is_holdout("id"))
+        _feature_steps()
+        .transform(trainable.select("id", "cleaned", "sentiment"))
+        .select("sentiment", is_holdout("id").alias("__holdout"), "__features")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     train = data.where(~F.col("__holdout"))
@@ -113,7 +116,7 @@ def train_and_save(trainable: DataFrame, store: str, reg_param: float = 1e-4, ma
     model = fit(train, reg_param, max_iter)
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("sentiment").alias("mean")).first()
     mean_label = float(stats["mean"]) if stats["mean"] is not None else 0.5
-    evaluated = score(model, held).agg(
+    evaluated = score(PipelineModel(model.stages[-1:]), held).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(cross_entropy(F.col("probability"), F.col("sentiment"))).alias("loss"),
         F.avg(cross_entropy(F.lit(mean_label), F.col("sentiment"))).alias("baseline"),
