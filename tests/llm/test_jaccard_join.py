@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from tonal.llm import jaccard_join
 from tonal.llm.jaccard_join import _sketch, likely_pairs, similar_documents
 
 
@@ -57,6 +58,33 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found == grouped(rows)
 
 
+def edited_copies(count):
+    """Invented copies of one text with 1 to 5 new words; some start from an earlier copy, some lack a few words."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    copies = [base]
+    for i in range(count - 1):
+        copy = list(rng.choice(copies) if i % 5 == 0 else base)
+        for k in range(rng.choice([1, 2, 3, 3, 4, 5])):
+            copy[rng.randrange(len(copy))] = f"new{i}-{k}"
+        if i % 7 == 0:
+            at = rng.randrange(90)
+            del copy[at : at + 3]
+        copies.append(copy)
+    return [(i, " ".join(copy)) for i, copy in enumerate(copies)]
+
+
+def test_edited_copies_of_a_text_meet_by_their_edits(spark, monkeypatch):
+    """Copies that are too far from the text for a link share most of it with every other copy, and must not meet them all."""
+    met, sharing = [], jaccard_join._sharing_enough
+    monkeypatch.setattr(jaccard_join, "_sharing_enough", lambda rows, threshold: met.append(rows.count()) or sharing(rows, threshold))
+    rows = edited_copies(400)
+    found = sorted(tuple(r) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == grouped(rows)
+    assert 1 < len({group for _, _, group in found}) < 300
+    assert sum(met) < len(rows) * (len(rows) - 1) / 2
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(2, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (3, None), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -16,8 +16,11 @@ The work runs in these steps, none of which gathers a group of similar documents
    sets share one node of the similarity graph.
 3. Prefix n-grams meet by value. Each node is verified against one leader of the n-grams it shares,
    which joins most groups of copies with one comparison per member.
-4. Nodes of different groups that still share enough prefix n-grams are verified pair by pair, so no
-   link between groups is lost. Similar nodes of a group are first compared as one.
+4. Each group has a pivot, and nodes that resemble it without a link join its surroundings. What sets
+   them apart from the pivot tells which of them may link, so edited copies of one text meet only if
+   they share edits, not because they share the text.
+5. Nodes with different pivots that still share enough prefix n-grams are verified pair by pair, so no
+   link is lost. Similar nodes around a pivot are first compared as one.
 
 Before two nodes are verified on their whole sets, their sketches are compared: a bit or two per n-gram,
 which rule out nearly all pairs that are not similar and never one that is. Steps that shuffle much data
@@ -26,7 +29,7 @@ take the keys in turns, so that less of it is on disk at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,8 @@ SIZES = ("a_n_shingles", "b_n_shingles", "a_matches", "b_matches")
 
 SIGNED = "doc_id long, n_shingles long, node long, matches int, sketch binary, tokens array<struct<token:long,salt:int>>"
 
+DIFFERING = "a long, b long, part long, n_shingles long, linked boolean, apart array<struct<token:long,early:boolean>>"
+
 
 def _sets(text, size: int) -> Iterator[np.ndarray]:
     """The sorted n-gram hashes of each row of a slice."""
@@ -234,6 +239,35 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
 
+def _differences(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """For each node ``a`` and its pivot ``b``: whether they link, and the n-grams that only one of them holds (if they link, the early ones).
+
+    Sets ``x, y`` with the differences ``X, Y`` to a pivot ``p`` differ in ``|X| + |Y| - 2 |X & Y|`` n-grams. They
+    link if that is at most ``c (|x| + |y|)``, where ``c = (100 - threshold) / (100 + threshold)``. If ``x`` does not
+    link with ``p``, ``|X| > c (|x| + |p|)``, so a link of ``x`` and ``y`` takes ``|X & Y| > (|Y| + c (|p| - |y|)) / 2``.
+    One of those shared n-grams is then among the ``early`` ones of ``Y``: all but that many. N-grams that
+    the pivot lacks come first, as few of its other copies hold them.
+    """
+    for batch in batches:
+        links, sizes, lengths, tokens, early = [], [], [0], [np.empty(0, np.uint64)], [np.empty(0, bool)]
+        for a, b in zip(batch["grams_a"], batch["grams_b"], strict=True):
+            x, y = (np.frombuffer(grams.as_buffer(), np.uint64) for grams in (a, b))
+            apart = np.concatenate((np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)))
+            linked = (100 + threshold) * len(apart) <= (100 - threshold) * (len(x) + len(y))
+            first = len(apart) - ((100 + threshold) * len(apart) + (100 - threshold) * (len(y) - len(x))) // (2 * (100 + threshold))
+            if linked:
+                apart = apart[:first]
+            links.append(linked)
+            sizes.append(len(x))
+            lengths.append(len(apart))
+            tokens.append(apart)
+            early.append(np.arange(len(apart)) < first)
+        pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(early))], ["token", "early"])
+        apart = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), pairs)
+        columns = [batch["a"], batch["b"], batch["part"], pa.array(sizes, pa.int64()), pa.array(links, pa.bool_()), apart]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "part", "n_shingles", "linked", "apart"])
+
+
 def _likely(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = (batch[c].to_pylist() for c in ("size_a", "size_b", "sketch_a", "sketch_b"))
@@ -250,8 +284,8 @@ def likely_pairs(nodes: DataFrame, pairs: DataFrame, threshold: int) -> DataFram
     return pairs.mapInArrow(lambda batches: _likely(batches, threshold), "a long, b long")
 
 
-def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table. Deletes ``pairs``.
+def compared(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, compare: Callable, schema: str, name: str) -> DataFrame:
+    """What ``compare`` finds in the whole sets of the pairs ``(a, b)`` of nodes, as a stored table. Deletes ``pairs``.
 
     All these tables grow with the documents, so none is broadcast, however few rows it has.
     """
@@ -263,9 +297,7 @@ def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, th
                 rows = batch.select(["node", "is_a", "is_b"]).slice(text.first, len(text))
                 yield pa.RecordBatch.from_arrays([*rows.columns, grams], ["node", "is_a", "is_b", "grams"])
 
-    likely = stored(likely_pairs(nodes, pairs, threshold), "likely-pairs")
-    discard(pairs)
-    ends = likely.select(F.explode(F.array(*(F.struct(F.col(s).alias("node"), F.lit(s).alias("side")) for s in "ab"))).alias("end")).select("end.*")
+    ends = pairs.select(F.explode(F.array(*(F.struct(F.col(s).alias("node"), F.lit(s).alias("side")) for s in "ab"))).alias("end")).select("end.*")
     wanted = ends.groupBy("node").agg(F.bool_or(F.col("side") == "a").alias("is_a"), F.bool_or(F.col("side") == "b").alias("is_b"))
     holders = stored(nodes.select("node", "doc_id").join(wanted.hint("merge"), "node"), "set-holders")
     found = stored_in_turn(
@@ -277,20 +309,60 @@ def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, th
         "ngram-sets",
     )
     of_a, of_b = (found.where(f"is_{side}").select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")) for side in "ab")
-    both = (likely.where(_in_turn("a", turn)).hint("merge").join(of_a.where(_in_turn("a", turn)), "a").hint("merge").join(of_b, "b") for turn in range(TURNS))
-    links = stored_in_turn((rows.mapInArrow(lambda batches: _verify(batches, threshold), "a long, b long") for rows in both), "similar-nodes")
-    for table in (found, holders, likely):
+    both = (pairs.where(_in_turn("a", turn)).hint("merge").join(of_a.where(_in_turn("a", turn)), "a").hint("merge").join(of_b, "b") for turn in range(TURNS))
+    results = stored_in_turn((rows.mapInArrow(compare, schema) for rows in both), name)
+    for table in (found, holders, pairs):
         discard(table)
-    return links
+    return results
+
+
+def verified(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose whole sets reach the threshold, as a stored table."""
+    likely = stored(likely_pairs(nodes, pairs, threshold), "likely-pairs")
+    return compared(texts, nodes, likely, size, lambda batches: _verify(batches, threshold), "a long, b long", "similar-nodes")
+
+
+def pivot_pairs(nodes: DataFrame, leaders: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """Nodes ``a`` with the pivot ``b`` of their group, or of their leader's group if they have none and resemble it.
+
+    The pivot of a group is the node that leads most others. A node resembles it if something could link
+    with both: sets of equal size that link with a third have this similarity at least. ``part`` is the group of
+    ``a``, and ``open`` tells whether the pivot has nodes of several groups.
+    """
+    near = max(100 * (3 * threshold - 100) // (300 - threshold), 1)
+    led = leaders.join(groups.select(F.col("vertex").alias("b"), "component"), "b", "left").select("a", "b", F.coalesce("component", "b").alias("part"))
+    pivots = led.groupBy("part", "b").count().groupBy("part").agg(F.max_by("b", F.struct("count", "b")).alias("pivot"))
+    pivots = stored(pivots, "group-pivots")
+    members = groups.select(F.col("vertex").alias("a"), F.col("component").alias("part"))
+    others = led.select("a", "part").join(members, "a", "left_anti").join(pivots, "part").select("a", F.col("pivot").alias("b")).where("a <> b")
+    members = members.join(pivots, "part").select("a", F.col("pivot").alias("b"), "part").where("a <> b")
+    pairs = stored(members.union(likely_pairs(nodes, others, near).select("a", "b", F.col("a").alias("part"))), "pivot-pairs")
+    mixed = pairs.groupBy("b").agg((F.min("part") != F.max("part")).alias("open"))
+    return pairs.join(mixed, "b").select("a", "b", "part", "open")
+
+
+def pairs_around_pivots(around: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of nodes of one pivot, but of different groups, that may link, from their differences to the pivot."""
+
+    def met(turn: int) -> DataFrame:
+        rows = around.select(F.col("b").alias("pivot"), "a", "part", "n_shingles", "linked", F.inline("apart")).where(_in_turn("token", turn))
+        x, y = (
+            rows.where(which).select("pivot", "token", *(F.col(c).alias(f"{side}_{c}") for c in ("a", "part", "n_shingles")))
+            for side, which in (("x", "NOT linked"), ("y", "early"))
+        )
+        pairs = x.join(y, ["pivot", "token"]).where("x_part <> y_part").where(_sized(threshold, "x_n_shingles", "y_n_shingles"))
+        return pairs.select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b")).distinct()
+
+    return stored_in_turn((met(turn) for turn in range(TURNS)), "pairs-around-pivots")
 
 
 def _meetings(rows: DataFrame, threshold: int, turn: int) -> DataFrame:
-    """A row per n-gram of ``rows`` and two of its holders ``a, b`` in different groups, if their sizes allow a link.
+    """A row per n-gram of ``rows`` and two of its holders ``a, b`` with different pivots, if their sizes allow a link.
 
     A turn has all meetings of its holders ``a``.
     """
-    a, b = (rows.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n_shingles", "matches", "part"))) for side in "ab")
-    met = a.where(_in_turn("a_node", turn)).join(b, "token").where("a_node < b_node AND a_part <> b_part").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
+    a, b = (rows.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "n_shingles", "matches", "pivot"))) for side in "ab")
+    met = a.where(_in_turn("a_node", turn)).join(b, "token").where("a_node < b_node AND a_pivot <> b_pivot").where(_sized(threshold, "a_n_shingles", "b_n_shingles"))
     return met.select("token", F.col("a_node").alias("a"), F.col("b_node").alias("b"), *SIZES)
 
 
@@ -305,20 +377,20 @@ def _sharing_enough(met: DataFrame, threshold: int) -> DataFrame:
     return met.groupBy("a", "b", *SIZES).count().where(f"count >= {needed} - {beyond}").select("a", "b")
 
 
-def crossing_pairs(shared: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
-    """Pairs of nodes in different groups that share enough prefix n-grams to reach the threshold, as a stored table.
+def crossing_pairs(shared: DataFrame, pivots: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of nodes with different pivots that share enough prefix n-grams to reach the threshold, as a stored table.
 
-    Nodes of one group with equal set sizes and prefix rules are kin. Two nodes share no more prefix
-    n-grams than their kin do together, so kin are compared first, and only nodes of kin that share
-    enough meet one by one. A large group of copies thus meets its surroundings once, not once per copy.
+    ``pivots`` has ``node, pivot``; a node without a row is its own. Nodes of one pivot with equal set sizes and
+    prefix rules are kin. Two nodes share no more prefix n-grams than their kin do together, so kin are compared
+    first, and only nodes of kin that share enough meet one by one. A large group of copies thus meets its
+    surroundings once, not once per copy.
     """
-    grouped = shared.join(groups.withColumnRenamed("vertex", "node"), "node", "left")
-    grouped = grouped.select("token", "node", "n_shingles", "matches", F.coalesce("component", "node").alias("part"))
-    mixed = grouped.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least <> most").select("token")
-    rows = grouped.join(mixed, "token").withColumn("kin", F.xxhash64("part", "n_shingles", "matches"))
+    grouped = shared.join(pivots, "node", "left").withColumn("pivot", F.coalesce("pivot", "node"))
+    mixed = grouped.groupBy("token").agg(F.min("pivot").alias("least"), F.max("pivot").alias("most")).where("least <> most").select("token")
+    rows = grouped.join(mixed, "token").withColumn("kin", F.xxhash64("pivot", "n_shingles", "matches"))
     rows = stored(rows, "mixed-ngrams")
 
-    kin = stored(rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "part").distinct(), "kin-ngrams")
+    kin = stored(rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "pivot").distinct(), "kin-ngrams")
     close = stored_in_turn((_sharing_enough(_meetings(kin, threshold, turn), threshold) for turn in range(TURNS)), "close-kin")
 
     def of_close_kin(turn: int) -> DataFrame:
@@ -352,13 +424,23 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, threshold: int
     nodes = stored(firsts, "nodes")
     discard(signed)
 
-    links = verified(texts, nodes, stored(leader_pairs(shared, threshold), "leader-pairs"), size, threshold)
-    crossing = crossing_pairs(shared, connected_components(links), threshold)
+    leaders = stored(leader_pairs(shared, threshold), "leader-pairs")
+    links = verified(texts, nodes, leaders, size, threshold)
+    groups = connected_components(links)
+    pivots = stored(pivot_pairs(nodes, leaders, groups, threshold), "pivots")
+    discard(leaders)
+    mixed = stored(pivots.where("open").select("a", "b", "part"), "mixed-pivots")
+    around = compared(texts, nodes, mixed, size, lambda batches: _differences(batches, threshold), DIFFERING, "around-pivots")
+    links = links.union(around.where("linked").select("a", "b"))
+    crossing = crossing_pairs(shared, pivots.select(F.col("a").alias("node"), F.col("b").alias("pivot")), threshold)
     discard(shared)
-    if not crossing.isEmpty():
-        links = links.union(verified(texts, nodes, crossing, size, threshold))
-    discard(nodes)
+    discard(pivots)
+    open_pairs = crossing.union(pairs_around_pivots(around, threshold))
+    if not open_pairs.isEmpty():
+        links = links.union(verified(texts, nodes, open_pairs, size, threshold))
     groups = connected_components(links).withColumnRenamed("vertex", "node")
+    for table in (nodes, open_pairs, around):
+        discard(table)
 
     members = members.join(groups, "node", "left")
     members = stored(members.withColumn("part", F.coalesce("component", "node")).select("doc_id", "n_shingles", "part"), "group-members")
