@@ -121,8 +121,6 @@ def _prefix(grams: np.ndarray, seen: np.ndarray, threshold: int) -> tuple[np.nda
     """
     size = len(grams)
     spare = size - -(-threshold * size // 100)
-    if not seen.any():
-        return np.arange(spare + 1), 1
     order = np.lexsort((grams, seen))
     met = np.cumsum(np.maximum(seen[order], 1))
     options = [m for m in MATCHES if spare + m <= size]
@@ -384,11 +382,20 @@ def crossing_pairs(shared: DataFrame, pivots: DataFrame, threshold: int) -> Data
     prefix rules are kin. Two nodes share no more prefix n-grams than their kin do together, so kin are compared
     first, and only nodes of kin that share enough meet one by one. A large group of copies thus meets its
     surroundings once, not once per copy.
+
+    A pair must share as many prefix n-grams as the less demanding of the two asks. Nodes that share fewer
+    than that with all others together, such as texts with a few stock phrases, meet nobody.
     """
     grouped = shared.join(pivots, "node", "left").withColumn("pivot", F.coalesce("pivot", "node"))
-    mixed = grouped.groupBy("token").agg(F.min("pivot").alias("least"), F.max("pivot").alias("most")).where("least <> most").select("token")
-    rows = grouped.join(mixed, "token").withColumn("kin", F.xxhash64("pivot", "n_shingles", "matches"))
+    # The largest holder that asks for less than others may; it only matters to nodes that it is large enough for.
+    lenient = F.max(F.when(F.col("matches") < max(MATCHES), F.col("n_shingles")).otherwise(0))
+    mixed = grouped.groupBy("token").agg(F.min("pivot").alias("least"), F.max("pivot").alias("most"), F.min("matches").alias("asked"), lenient.alias("lenient"))
+    asked = F.expr(f"if(lenient * 100 >= n_shingles * {threshold}, asked, matches)").alias("asked")
+    held = stored(grouped.join(mixed.where("least <> most"), "token").select(*grouped.columns, asked), "held-ngrams")
+    able = held.groupBy("node").agg((F.count("*") >= F.min("asked")).alias("able")).where("able").select("node")
+    rows = held.join(able.hint("merge"), "node").withColumn("kin", F.xxhash64("pivot", "n_shingles", "matches")).drop("asked")
     rows = stored(rows, "mixed-ngrams")
+    discard(held)
 
     kin = stored(rows.select("token", F.col("kin").alias("node"), "n_shingles", "matches", "pivot").distinct(), "kin-ngrams")
     close = stored_in_turn((_sharing_enough(_meetings(kin, threshold, turn), threshold) for turn in range(TURNS)), "close-kin")
